@@ -54,22 +54,22 @@ PRELUDE = f"""
 WITH files AS (
   SELECT *, {batch('ruta')} AS fecha_proceso FROM archivos
 ), pol AS (
-  SELECT *, {batch('archivo')} AS fecha_proceso FROM polizas
+  SELECT *, {batch('archivo')} AS fecha_proceso, row_number() OVER () AS rid FROM polizas
 ), cla AS (
-  SELECT *, {batch('archivo')} AS fecha_proceso FROM siniestros
+  SELECT *, {batch('archivo')} AS fecha_proceso, row_number() OVER () AS rid FROM siniestros
 ), pol_cells AS (
-  SELECT archivo, fecha_proceso, unnest({lst(C.POLICY_COLUMNS)}) AS columna,
+  SELECT rid, archivo, fecha_proceso, unnest({lst(C.POLICY_COLUMNS)}) AS columna,
          unnest([{POLICY_CELLS}]) AS valor FROM pol
 ), cla_cells AS (
-  SELECT archivo, fecha_proceso, unnest({lst(C.CLAIM_COLUMNS)}) AS columna,
+  SELECT rid, archivo, fecha_proceso, unnest({lst(C.CLAIM_COLUMNS)}) AS columna,
          unnest([{CLAIM_CELLS}]) AS valor FROM cla
 ), cells AS (
   SELECT 'polizas' AS tabla, * FROM pol_cells UNION ALL SELECT 'siniestros', * FROM cla_cells
-), header_blanks AS (
-  SELECT c.tabla, c.fecha_proceso, c.archivo, c.columna, count(*) AS nulos
-  FROM cells c JOIN files f ON f.ruta = c.archivo
+), blank_cells AS (
+  SELECT c.* FROM cells c JOIN files f ON f.ruta = c.archivo
   WHERE list_contains(f.encabezado, c.columna) AND {blank('c.valor')}
-  GROUP BY ALL
+), header_blanks AS (
+  SELECT tabla, fecha_proceso, archivo, columna, count(*) AS nulos FROM blank_cells GROUP BY ALL
 ), pol_keys AS (
   SELECT DISTINCT fecha_proceso, {text('poliza_id')} AS clave FROM pol
 ), cla_orphan AS (
