@@ -91,10 +91,12 @@ def with_orphan_flag(claims_agg: DataFrame, policies: DataFrame) -> DataFrame:
     )
 
 
-def violation_profile(policies: DataFrame, claims: DataFrame) -> DataFrame:
+def violation_profile(policies: DataFrame, claims: DataFrame,
+                      key_policies: DataFrame | None = None) -> DataFrame:
     """Rows per batch date, file and violation pattern, for both tables.
 
-    Inputs are raw rows with ``fecha_proceso``. Columns: tabla, fecha_proceso, archivo,
+    Inputs are raw rows with ``fecha_proceso``. Orphans are judged against the keys of
+    ``key_policies`` (default: ``policies``). Columns: tabla, fecha_proceso, archivo,
     mascara (blank-cell bits), suma_asegurada / prima_mensual / monto_reclamado (amount
     states, null for the other table), huerfano, filas.
     """
@@ -114,7 +116,7 @@ def violation_profile(policies: DataFrame, claims: DataFrame) -> DataFrame:
         blank_mask(claims, C.CLAIM_TABLE).alias("mascara"),
         amount_state("monto_reclamado").alias("monto_reclamado"),
     ).agg(F.count(F.lit(1)).alias("filas"))
-    cla = with_orphan_flag(cla, policies).groupBy(
+    cla = with_orphan_flag(cla, policies if key_policies is None else key_policies).groupBy(
         "fecha_proceso", "archivo", "mascara", "monto_reclamado", "huerfano",
     ).agg(F.sum("filas").alias("filas"))
     cla = cla.select(
