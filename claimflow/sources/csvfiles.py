@@ -60,9 +60,14 @@ def read_by_header(spark: SparkSession, files_by_header: dict[tuple[str, ...], l
     return reduce(DataFrame.unionByName, parts)
 
 
-def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as headed CSV in the feed's dialect, replacing ``path``."""
-    writer = df.write.options(**WRITE_OPTIONS).mode("overwrite")
+def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None,
+              dynamic: bool = False) -> None:
+    """Write ``df`` as headed CSV in the feed's dialect.
+
+    Replaces ``path`` whole, or with ``dynamic`` only the partitions ``df`` carries.
+    """
+    writer = df.write.options(**WRITE_OPTIONS).mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic" if dynamic else "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
