@@ -105,7 +105,7 @@ UNION ALL
 SELECT 'policy', producto, CAST(count(*) AS BIGINT),
   CAST(sum(round(suma_asegurada::DECIMAL(38,6), 2)) AS DECIMAL(18,2)),
   CAST(sum(round(prima_mensual::DECIMAL(38,6), 2)) AS DECIMAL(18,2)),
-  CAST(sum(k) AS BIGINT),
+  CAST(coalesce(sum(k), 0) AS BIGINT),
   CAST(sum(c.s) AS DECIMAL(18,2))
 FROM cp p LEFT JOIN (SELECT fecha_proceso, poliza_id, count(*) AS k,
                             sum(round(monto_reclamado::DECIMAL(38,6), 2)) AS s FROM cc GROUP BY ALL) c
