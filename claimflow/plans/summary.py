@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow import contracts as C
+from claimflow.functions import batch_date
 from claimflow.operators import quality as Q
 from claimflow.operators import summary as S
 from claimflow.session import fresh_dir
 from claimflow.sources import csvfiles
-from claimflow.sources.tables import landing
+from claimflow.sources.tables import ensure_columns, landing
 
 
 def accepted_dates(land) -> DataFrame:
@@ -67,8 +68,8 @@ def run_summary_files(spark: SparkSession, policy_path: str, claim_path: str,
     Every field is read as text and bound by its header name. The load date is the batch
     date named by the file paths, else today. The result replaces ``output_path``.
     """
-    pol = csvfiles.read_csv_text(spark, policy_path)
-    cla = csvfiles.read_csv_text(spark, claim_path)
+    pol = ensure_columns(csvfiles.read_csv_text(spark, policy_path), C.POLICY_TABLE)
+    cla = ensure_columns(csvfiles.read_csv_text(spark, claim_path), C.CLAIM_TABLE)
     summary = S.summary_columns(S.product_summary(
         S.clean_policies(_dated(pol)), S.clean_claims(_dated(cla))))
     write_summary(summary, output_path)
@@ -76,7 +77,6 @@ def run_summary_files(spark: SparkSession, policy_path: str, claim_path: str,
 
 
 def _dated(df: DataFrame) -> DataFrame:
-    from claimflow.functions import batch_date
     return df.withColumn("fecha_proceso", F.coalesce(batch_date("archivo"), F.current_date()))
 
 
