@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from claimflow import contracts as C
 from claimflow.operators import quality as Q
 from claimflow.operators import summary as S
-from claimflow.session import fresh_dir
+from claimflow.session import fresh_dir, materialize
 from claimflow.sources import warehouse as W
 from claimflow.sources.tables import Landing, audit_history, landing, summary_history
 
@@ -50,8 +50,8 @@ def _restrict(land: Landing, dates: DataFrame | None) -> Landing:
 
 def judge(land: Landing, threshold: float = C.CORRUPTION_THRESHOLD) -> Judged:
     """Per-file stats and verdicts, materialised once (both are small) and lineage cut."""
-    stats = Q.file_measures(land.policies, land.claims, land.files).checkpoint()
-    verdicts = Q.verdicts(land.files, stats, threshold).checkpoint()
+    stats = materialize(Q.file_measures(land.policies, land.claims, land.files))
+    verdicts = materialize(Q.verdicts(land.files, stats, threshold))
     return Judged(land, stats, verdicts)
 
 
@@ -72,7 +72,7 @@ def load_accepted(spark: SparkSession, judged: Judged, warehouse: W.Warehouse,
     d = F.broadcast(dates.select("fecha_proceso"))
     pol = S.clean_policies(judged.land.policies.join(d, "fecha_proceso", "left_semi"))
     cla = S.clean_claims(judged.land.claims.join(d, "fecha_proceso", "left_semi"))
-    summary = S.summary_columns(S.product_summary(pol, cla)).checkpoint()
+    summary = materialize(S.summary_columns(S.product_summary(pol, cla)))
     # Accepted dates without any summary row still lose their old rows.
     empty = [r[0] for r in dates.select("fecha_proceso").join(
         summary.select(F.col("fecha_carga").alias("fecha_proceso")), "fecha_proceso",
@@ -180,8 +180,8 @@ def resume_after_stop(spark: SparkSession, root: str, warehouse: str | None = No
     """
     wh = _warehouse(spark, root, warehouse, audit_seed=True)
     files = landing(spark, root).files
-    todo = files.select("fecha_proceso").distinct().join(
-        finished_dates(spark, root, wh), "fecha_proceso", "left_anti").checkpoint()
+    todo = materialize(files.select("fecha_proceso").distinct().join(
+        finished_dates(spark, root, wh), "fecha_proceso", "left_anti"))
     audit_rows = run_dates(spark, root, wh, todo, run_id)
     return audit_rows.groupBy("fecha_proceso").agg(
         F.first("estado_final").alias("estado_final"), F.first("mensaje_error").alias("motivo"))
@@ -215,7 +215,7 @@ def sequential_backfill(spark: SparkSession, root: str, warehouse: str | None =
     land = _persist(landing(spark, root))
     try:
         judged = judge(land)
-        outcomes = sequential_outcomes(judged.verdicts).checkpoint()
+        outcomes = materialize(sequential_outcomes(judged.verdicts))
         loaded = outcomes.where(F.col("resultado") == CARGADO).select("fecha_proceso")
         held = outcomes.where(F.col("resultado") == CUARENTENA).select("fecha_proceso", "motivo")
         load_accepted(spark, judged, wh, loaded)

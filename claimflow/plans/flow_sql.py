@@ -95,3 +95,24 @@ SELECT fecha_carga, producto,
   mo AS total_monto_reclamado_antes, mn AS total_monto_reclamado_despues
 FROM both_sides
 """
+
+CREATE_WAREHOUSE_TABLES_SQL = """
+SELECT tabla, columna, tipo, CAST(posicion AS INTEGER) AS posicion, particion FROM (VALUES
+  ('resumen_producto_diario', 'producto', 'STRING', 1, false),
+  ('resumen_producto_diario', 'numero_polizas', 'BIGINT', 2, false),
+  ('resumen_producto_diario', 'total_suma_asegurada', 'DOUBLE', 3, false),
+  ('resumen_producto_diario', 'total_prima_mensual', 'DOUBLE', 4, false),
+  ('resumen_producto_diario', 'numero_siniestros', 'BIGINT', 5, false),
+  ('resumen_producto_diario', 'total_monto_reclamado', 'DOUBLE', 6, false),
+  ('resumen_producto_diario', 'fecha_carga', 'DATE', 7, true),
+  ('auditoria_proceso', 'proceso_id', 'STRING', 1, false),
+  ('auditoria_proceso', 'fecha_proceso', 'DATE', 2, true),
+  ('auditoria_proceso', 'nombre_archivo', 'STRING', 3, false),
+  ('auditoria_proceso', 'registros_validos', 'BIGINT', 4, false),
+  ('auditoria_proceso', 'registros_invalidos', 'BIGINT', 5, false),
+  ('auditoria_proceso', 'tasa_error', 'DOUBLE', 6, false),
+  ('auditoria_proceso', 'tiempo_ejecucion_seg', 'BIGINT', 7, false),
+  ('auditoria_proceso', 'estado_final', 'STRING', 8, false),
+  ('auditoria_proceso', 'mensaje_error', 'STRING', 9, false)
+) AS t(tabla, columna, tipo, posicion, particion)
+"""

@@ -11,6 +11,7 @@ from claimflow.operators import models as ML
 from claimflow.operators import quality as Q
 from claimflow.operators import state as ST
 from claimflow.plans.state import accepted_rows
+from claimflow.session import materialize
 from claimflow.sources.tables import landing
 
 
@@ -23,14 +24,14 @@ def _features(spark: SparkSession, root: str) -> DataFrame:
 
 def claim_rejection_model(spark: SparkSession, root: str) -> DataFrame:
     """Rejection probability of every pending claim, from a model of decided claims."""
-    features = _features(spark, root).checkpoint()
+    features = materialize(_features(spark, root))
     model = ML.fit_rejection_model(features)
     return ML.score_pending(model, features)
 
 
 def claim_rejection_auc(spark: SparkSession, root: str) -> float:
     """Held-out area under the ROC curve of the rejection model."""
-    return ML.held_out_auc(_features(spark, root).checkpoint())
+    return ML.held_out_auc(materialize(_features(spark, root)))
 
 
 def batch_anomaly_score(spark: SparkSession, root: str) -> DataFrame:

@@ -187,3 +187,11 @@ SELECT fecha_proceso,
   max(llegada) AS ultima_llegada
 FROM files GROUP BY fecha_proceso
 """
+
+DAILY_QUALITY_TREND_SQL = f"""
+WITH q AS ({QUALITY_SCORE_SQL})
+SELECT a.fecha_proceso, a.tasa_error, avg(b.tasa_error) AS media_7d, CAST(count(*) AS INTEGER) AS dias,
+  a.tasa_error > avg(b.tasa_error) AS sobre_media
+FROM q a JOIN q b ON b.fecha_proceso BETWEEN a.fecha_proceso - 6 AND a.fecha_proceso
+GROUP BY a.fecha_proceso, a.tasa_error
+"""

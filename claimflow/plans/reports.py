@@ -9,7 +9,7 @@ from claimflow import contracts as C
 from claimflow.operators import ingest as I
 from claimflow.operators import quality as Q
 from claimflow.operators import reports as R
-from claimflow.sources.tables import landing, raw_claims, raw_policies
+from claimflow.sources.tables import landing, raw_claims, raw_policies, spread, with_batch_date
 
 
 def ingest_policy_batches(spark: SparkSession, root: str) -> DataFrame:
@@ -62,11 +62,11 @@ def approx_claim_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def row_sample(raw: DataFrame, fraction: float, seed: int) -> DataFrame:
     """Rows kept independently with probability ``fraction``, reproducibly.
 
-    The draw hashes the seed with each row's file and position in it, so the same seed
-    selects the same rows however the data is partitioned, and repeated lines are drawn
-    independently.
+    ``raw`` must be a Parquet scan. The draw hashes the seed with each row's stored file
+    name and position in it, so the same seed selects the same rows however the data is
+    partitioned, and repeated lines are drawn independently.
     """
-    h = F.xxhash64(F.lit(seed), F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+    h = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
     u = (F.pmod(h, F.lit(1 << 53)).cast("double") / F.lit(float(1 << 53)))
     return raw.where(u < F.lit(fraction))
 
@@ -78,12 +78,16 @@ def sampled_error_rate(spark: SparkSession, root: str, fraction: float = 0.1,
     The orphan check still compares a sampled claim with all policy rows of its batch.
     """
     land = landing(spark, root)
-    pol = row_sample(land.policies, fraction, seed)
-    cla = row_sample(land.claims, fraction, seed)
+    pol = with_batch_date(spread(row_sample(raw_policies(spark, root), fraction, seed)))
+    cla = with_batch_date(spread(row_sample(raw_claims(spark, root), fraction, seed)))
     profile = Q.violation_profile(pol, cla, key_policies=land.policies)
     measured = Q.pattern_measures(Q.with_header(profile, land.files))
     agg = measured.groupBy("fecha_proceso").agg(
         F.sum("filas").cast("long").alias("filas_muestra"),
         (F.sum("nulos") + F.sum("no_positivos") + F.sum("huerfanos")).alias("_e"))
-    return agg.select("fecha_proceso", "filas_muestra",
-                      F.coalesce(F.col("_e") / F.col("filas_muestra"), F.lit(0.0)).alias("tasa_estimada"))
+    dates = land.policies.select("fecha_proceso").union(land.claims.select("fecha_proceso")).distinct()
+    out = dates.join(agg, "fecha_proceso", "left")
+    return out.select(
+        "fecha_proceso", F.coalesce(F.col("filas_muestra"), F.lit(0)).cast("long").alias("filas_muestra"),
+        F.coalesce(F.try_divide(F.col("_e").cast("double"), F.col("filas_muestra").cast("double")),
+                   F.lit(0.0)).alias("tasa_estimada"))

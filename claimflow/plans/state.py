@@ -9,13 +9,14 @@ from claimflow import contracts as C
 from claimflow.operators import ingest as I
 from claimflow.operators import state as ST
 from claimflow.plans.summary import accepted_dates
+from claimflow.session import materialize
 from claimflow.sources.tables import landing
 
 
 def accepted_rows(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Typed policy and claim rows of VALIDO batch dates, and those dates."""
     land = landing(spark, root)
-    dates = accepted_dates(land).checkpoint()
+    dates = materialize(accepted_dates(land))
     # One row per accepted batch date: bounded by the calendar.
     d = F.broadcast(dates)
     pol = I.typed_policies(land.policies.drop("fecha_proceso")).join(d, "fecha_proceso", "left_semi")

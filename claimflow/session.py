@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every claimflow job relies on: adaptive execution with skew-join splitting,
 # UTC timestamps, and string-to-number casts that never fail.
@@ -47,6 +47,20 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a small intermediate result once and cut its lineage.
+
+    The rows are cached, written to the session's checkpoint directory (a reliable
+    checkpoint, so a lost executor does not force recomputing the plan behind them), and
+    the cache is released. Caching first keeps the checkpoint from computing them twice.
+    """
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared working folder for one run's output."""
     return f"{shared_dir(spark)}/claimflow/{name}-{uuid.uuid4().hex[:12]}"

@@ -68,11 +68,27 @@ class Landing:
         return self.policies if table == C.POLICY_TABLE else self.claims
 
 
-def landing(spark: SparkSession, root: str) -> Landing:
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over every core when the files give it fewer splits than cores.
+
+    Large inputs already arrive in many splits and are left alone (no shuffle); a table
+    stored as a few big row groups would otherwise run all its per-cell parsing in a few
+    tasks.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
+def landing(spark: SparkSession, root: str, spread_rows: bool = True) -> Landing:
     """Raw policy and claim rows (with ``fecha_proceso``) and the file manifest."""
+    pol, cla = raw_policies(spark, root), raw_claims(spark, root)
+    if spread_rows:
+        pol, cla = spread(pol), spread(cla)
     return Landing(
-        policies=with_batch_date(raw_policies(spark, root)),
-        claims=with_batch_date(raw_claims(spark, root)),
+        policies=with_batch_date(pol),
+        claims=with_batch_date(cla),
         files=manifest(spark, root),
     )
 
