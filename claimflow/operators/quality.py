@@ -379,10 +379,16 @@ def amount_dictionary(raw: DataFrame, table: str) -> DataFrame:
 
 
 def duplicate_rows(raw: DataFrame, table: str) -> DataFrame:
-    """Per file: rows, repeated rows (over all columns) and keys on more than one row."""
+    """Per file: rows, repeated rows (over all columns) and keys on more than one row.
+
+    Rows are compared by a SHA-256 fingerprint of all their columns (nulls included), so
+    the shuffle carries 32 bytes per distinct row instead of the whole row.
+    """
     cols = [c for c in raw.columns if c != "fecha_proceso"]
     key = C.KEY_COLUMN[table]
-    lines = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).groupBy("archivo").agg(
+    fingerprint = F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
+    lines = raw.groupBy("archivo", fingerprint.alias("_huella")).agg(F.count(F.lit(1)).alias("n")).groupBy(
+        "archivo").agg(
         F.sum("n").cast("long").alias("filas"),
         (F.sum("n") - F.count(F.lit(1))).cast("long").alias("filas_repetidas"),
     )

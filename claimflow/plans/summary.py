@@ -22,7 +22,8 @@ def accepted_dates(land) -> DataFrame:
 
 
 def _accepted(df: DataFrame, dates: DataFrame, col: str = "fecha_proceso") -> DataFrame:
-    return df.join(dates.withColumnRenamed("fecha_proceso", col), col, "left_semi")
+    # One row per accepted batch date: bounded by the calendar, not by data volume.
+    return df.join(F.broadcast(dates.withColumnRenamed("fecha_proceso", col)), col, "left_semi")
 
 
 def clean_policies(spark: SparkSession, root: str) -> DataFrame:
@@ -52,13 +53,22 @@ def product_summary_job(spark: SparkSession, root: str, output: str | None = Non
     """Summarise every batch by product, write it as Parquet (replacing ``output``), read back."""
     output = output or fresh_dir(spark, "resumen")
     write_summary(product_summary(spark, root), output)
-    return spark.read.parquet(output)
+    return read_summary(spark, output)
 
 
 def write_summary(summary: DataFrame, output: str) -> None:
-    """One Parquet output folder, replaced whole, one file per load date."""
+    """One Parquet output folder, replaced whole, partitioned by load date, one file each.
+
+    The summary has a handful of rows per load date, so gathering a date in one task
+    is bounded by the number of products.
+    """
     (summary.repartition("fecha_carga").write.mode("overwrite")
-     .option("partitionOverwriteMode", "static").parquet(output))
+     .option("partitionOverwriteMode", "static").partitionBy("fecha_carga").parquet(output))
+
+
+def read_summary(spark: SparkSession, path: str) -> DataFrame:
+    """A written summary folder in the warehouse schema and column order."""
+    return spark.read.schema(C.SUMMARY_SCHEMA).parquet(path).select(*C.SUMMARY_SCHEMA.fieldNames())
 
 
 def run_summary_files(spark: SparkSession, policy_path: str, claim_path: str,
@@ -73,7 +83,7 @@ def run_summary_files(spark: SparkSession, policy_path: str, claim_path: str,
     summary = S.summary_columns(S.product_summary(
         S.clean_policies(_dated(pol)), S.clean_claims(_dated(cla))))
     write_summary(summary, output_path)
-    return spark.read.parquet(output_path)
+    return read_summary(spark, output_path)
 
 
 def _dated(df: DataFrame) -> DataFrame:
