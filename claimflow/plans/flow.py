@@ -105,15 +105,19 @@ def init_warehouse(spark: SparkSession, root: str, warehouse: W.Warehouse,
 
 def run_dates(spark: SparkSession, root: str, warehouse: W.Warehouse,
               dates: DataFrame | None = None, run_id: str | None = None,
-              threshold: float = C.CORRUPTION_THRESHOLD) -> DataFrame:
+              threshold: float = C.CORRUPTION_THRESHOLD, keep_parsed: bool = True) -> DataFrame:
     """Run the daily flow for ``dates`` (all landed dates when None) as one job.
 
     Returns the audit rows written by this run. Each date is judged alone, so a rejected
     date never holds up another, and the outcome does not depend on processing order.
+    With ``keep_parsed`` the input is scanned once and its rows kept (memory, then local
+    disk) until the job ends; without it, the summary and quarantine steps re-read only
+    the columns and dates they need, which costs less than caching a very large backfill.
     """
     start = time.time()
     run_id = run_id or f"run-{uuid.uuid4().hex[:16]}"
-    land = _persist(_restrict(landing(spark, root), dates))
+    land = _restrict(landing(spark, root), dates)
+    land = _persist(land) if keep_parsed else land
     try:
         judged = judge(land, threshold)
         v = judged.verdicts

@@ -88,3 +88,13 @@ def test_summary_from_csv_files_binds_by_header_and_replaces_output(spark, scrat
             auto.numero_siniestros, auto.total_monto_reclamado) == (1, 1000.0, 100.0, 1, 500.0)
     assert (vida.numero_polizas, vida.numero_siniestros, vida.total_monto_reclamado) == (1, 0, None)
     assert auto.fecha_carga == DAY
+
+
+def test_command_line_validate_exit_code(spark, scratch, capsys):
+    from claimflow.cli import main
+    p = _write(f"{scratch}/polizas_20240301.csv", f"{POL_HEADER}\n{POL_ROW}\n")
+    c = _write(f"{scratch}/siniestros_20240301.csv", f"{CLA_HEADER}\n{CLA_ROW}\n")
+    assert main(["validate", p, c]) == 0
+    assert "Result: VALIDO" in capsys.readouterr().out
+    bad = _write(f"{scratch}/siniestros_20240302.csv", f"{CLA_HEADER}\n{CLA_ROW.replace('P01', 'P09')}\n")
+    assert main(["validate", p, bad]) == 1
