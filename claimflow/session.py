@@ -53,7 +53,12 @@ def materialize(df: DataFrame) -> DataFrame:
     The rows are cached, written to the session's checkpoint directory (a reliable
     checkpoint, so a lost executor does not force recomputing the plan behind them), and
     the cache is released. Caching first keeps the checkpoint from computing them twice.
+    A session without a checkpoint directory keeps the cached rows instead.
     """
+    if df.sparkSession.sparkContext.getCheckpointDir() is None:
+        kept = df.persist()
+        kept.count()
+        return kept
     df.persist()
     try:
         return df.checkpoint(eager=True)

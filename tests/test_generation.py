@@ -77,3 +77,21 @@ def test_csv_round_trip_keeps_quotes_commas_and_spaces(spark, scratch):
     back = csvfiles.read_csv_text(spark, f"{scratch}/polizas_20240301.csv")
     got = back.select(*cols).collect()
     assert [tuple(r) for r in got] == rows
+
+
+def test_files_with_different_header_orders_bind_by_name(spark, scratch):
+    a = f"{scratch}/a/siniestros_20240301.csv"
+    b = f"{scratch}/b/siniestros_20240331.csv"
+    import os
+    os.makedirs(os.path.dirname(a))
+    os.makedirs(os.path.dirname(b))
+    with open(a, "w") as f:
+        f.write("siniestro_id,poliza_id,fecha_siniestro,tipo_siniestro,monto_reclamado,estado\n"
+                "S01,P01,2024-02-01,ROBO,500,PENDIENTE\n")
+    with open(b, "w") as f:
+        f.write("siniestro_id,fecha_siniestro,poliza_id,monto_reclamado,tipo_siniestro,estado\n"
+                "S02,2024-03-01,P02,700,CHOQUE,APROBADO\n")
+    groups = {tuple(open(p).readline().strip().split(",")): [p] for p in (a, b)}
+    df = csvfiles.read_by_header(spark, groups, C.CLAIM_COLUMNS)
+    got = sorted((r.siniestro_id, r.poliza_id, r.monto_reclamado, r.tipo_siniestro) for r in df.collect())
+    assert got == [("S01", "P01", "500", "ROBO"), ("S02", "P02", "700", "CHOQUE")]
