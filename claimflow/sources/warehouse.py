@@ -54,7 +54,7 @@ def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The table at ``path`` in ``schema``'s column order, or no rows if it does not exist."""
     if path_exists(spark, path):
-        return _conform(spark.read.parquet(path), schema)
+        return _conform(spark.read.schema(schema).parquet(path), schema)
     return spark.createDataFrame([], schema)
 
 

@@ -63,3 +63,22 @@ def test_sequential_backfill_blocks_after_first_rejection(spark, data_dir, scrat
     results = [r.resultado for r in out.collect()]
     k = results.index(flow.CUARENTENA)
     assert set(results[:k]) == {flow.CARGADO} and set(results[k + 1:]) <= {flow.BLOQUEADO}
+
+
+def test_create_tables_keeps_rows_unless_replaced(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.001"
+    described = flow.create_warehouse_tables(spark, root, warehouse=scratch, database="cf_keep")
+    parts = {(r.tabla, r.columna) for r in described.collect() if r.particion}
+    assert parts == {(C.SUMMARY_TABLE, "fecha_carga"), (C.AUDIT_TABLE, "fecha_proceso")}
+    wh = Warehouse(scratch)
+    n = read_or_empty(spark, wh.summary, C.SUMMARY_SCHEMA).count()
+    assert n == spark.read.parquet(f"{root}/resumen_historico.parquet").count()
+    flow.create_warehouse_tables(spark, root, warehouse=scratch, database="cf_keep")
+    assert read_or_empty(spark, wh.summary, C.SUMMARY_SCHEMA).count() == n
+    assert spark.sql(f"SELECT count(*) FROM cf_keep.{C.SUMMARY_TABLE}").first()[0] == n
+    comment = [r for r in spark.sql(f"DESCRIBE TABLE EXTENDED cf_keep.{C.SUMMARY_TABLE}").collect()
+               if r.col_name == "Comment"]
+    assert comment and comment[0].data_type == C.SUMMARY_DESCRIPTION
+    flow.create_warehouse_tables(spark, root, warehouse=scratch, replace=True, database="cf_keep")
+    assert read_or_empty(spark, wh.summary, C.SUMMARY_SCHEMA).count() == 0
+    assert read_or_empty(spark, wh.audit, C.AUDIT_SCHEMA).count() == 0
