@@ -298,9 +298,12 @@ def summary_reload_diff(spark: SparkSession, root: str, rel_tol: float = 1e-9) -
     """How each stored summary row of an accepted date would change on reload."""
     land = landing(spark, root)
     judged = judge(land)
+    stored = summary_history(spark, root)
+    # Accepted dates that the stored table holds: one row per date.
     accepted = judged.verdicts.where(F.col("estado_final") == C.VALID).select(
-        F.col("fecha_proceso").alias("fecha_carga"))
-    old = summary_history(spark, root).join(accepted, "fecha_carga", "left_semi")
+        F.col("fecha_proceso").alias("fecha_carga")).join(
+        stored.select("fecha_carga").distinct(), "fecha_carga", "left_semi")
+    old = stored.join(F.broadcast(accepted), "fecha_carga", "left_semi")
     d = F.broadcast(accepted.withColumnRenamed("fecha_carga", "fecha_proceso"))
     new = S.summary_columns(S.product_summary(
         S.clean_policies(land.policies.join(d, "fecha_proceso", "left_semi")),

@@ -74,8 +74,11 @@ WHERE fecha_proceso NOT IN (
 """
 
 SUMMARY_RELOAD_DIFF_SQL = CLEAN + f"""
-, old AS (SELECT * FROM resumen_historico WHERE fecha_carga IN (SELECT fecha_proceso FROM accepted))
-, new AS (SELECT * FROM ({JOINED_SUMMARY}) s WHERE fecha_carga IN (SELECT fecha_proceso FROM accepted))
+, reload_dates AS (
+  SELECT fecha_proceso FROM accepted WHERE fecha_proceso IN (SELECT fecha_carga FROM resumen_historico)
+)
+, old AS (SELECT * FROM resumen_historico WHERE fecha_carga IN (SELECT fecha_proceso FROM reload_dates))
+, new AS (SELECT * FROM ({JOINED_SUMMARY}) s WHERE fecha_carga IN (SELECT fecha_proceso FROM reload_dates))
 , both_sides AS (
   SELECT coalesce(o.fecha_carga, n.fecha_carga) AS fecha_carga, coalesce(o.producto, n.producto) AS producto,
     o.fecha_carga IS NOT NULL AS has_old, n.fecha_carga IS NOT NULL AS has_new,
