@@ -92,3 +92,22 @@ def approx_amount_quantiles(typed_claims: DataFrame, accuracy: int = 10_000) ->
     agg = rows.groupBy("tipo_siniestro").agg(F.count(F.lit(1)).alias("filas"), q.alias("_q"))
     return agg.select("tipo_siniestro", "filas", F.col("_q")[0].alias("p50"),
                       F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
+
+
+def audit_run_history(audit: DataFrame) -> DataFrame:
+    """Per batch date of an audit log: runs, finished and stopped runs, files and verdicts.
+
+    A run (``proceso_id``) is finished for a date when one of its rows carries a final
+    status; a date with no finished run is still pending and would be run again on resume.
+    """
+    per_run = audit.groupBy("fecha_proceso", "proceso_id").agg(
+        F.bool_or(F.col("estado_final").isNotNull()).alias("_fin"))
+    runs = per_run.groupBy("fecha_proceso").agg(
+        F.count(F.lit(1)).alias("ejecuciones"), F.count_if("_fin").cast("long").alias("terminadas"))
+    files = audit.groupBy("fecha_proceso").agg(
+        F.count_distinct("nombre_archivo").alias("archivos"),
+        F.array_sort(F.collect_set("estado_final")).alias("estados"))
+    return runs.join(files, "fecha_proceso").select(
+        "fecha_proceso", "ejecuciones", "terminadas",
+        (F.col("ejecuciones") - F.col("terminadas")).alias("interrumpidas"),
+        "archivos", "estados", (F.col("terminadas") == 0).alias("pendiente"))

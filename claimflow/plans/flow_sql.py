@@ -119,3 +119,19 @@ SELECT tabla, columna, tipo, CAST(posicion AS INTEGER) AS posicion, particion FR
   ('auditoria_proceso', 'mensaje_error', 'STRING', 9, false)
 ) AS t(tabla, columna, tipo, posicion, particion)
 """
+
+AUDIT_RUN_HISTORY_SQL = """
+WITH runs AS (
+  SELECT fecha_proceso, proceso_id, bool_or(estado_final IS NOT NULL) AS fin
+  FROM auditoria_historica GROUP BY ALL
+)
+SELECT r.fecha_proceso, CAST(count(*) AS BIGINT) AS ejecuciones,
+  CAST(count(*) FILTER (fin) AS BIGINT) AS terminadas,
+  CAST(count(*) FILTER (NOT fin) AS BIGINT) AS interrumpidas,
+  CAST((SELECT count(DISTINCT nombre_archivo) FROM auditoria_historica a WHERE a.fecha_proceso = r.fecha_proceso)
+       AS BIGINT) AS archivos,
+  coalesce((SELECT list_sort(list(DISTINCT estado_final) FILTER (estado_final IS NOT NULL)) FROM auditoria_historica a
+   WHERE a.fecha_proceso = r.fecha_proceso), CAST([] AS VARCHAR[])) AS estados,
+  count(*) FILTER (fin) = 0 AS pendiente
+FROM runs r GROUP BY r.fecha_proceso
+"""

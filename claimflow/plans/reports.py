@@ -9,7 +9,8 @@ from claimflow import contracts as C
 from claimflow.operators import ingest as I
 from claimflow.operators import quality as Q
 from claimflow.operators import reports as R
-from claimflow.sources.tables import landing, raw_claims, raw_policies, spread, with_batch_date
+from claimflow.sources.tables import (audit_history, landing, raw_claims, raw_policies, spread,
+                                     with_batch_date)
 
 
 def ingest_policy_batches(spark: SparkSession, root: str) -> DataFrame:
@@ -91,3 +92,8 @@ def sampled_error_rate(spark: SparkSession, root: str, fraction: float = 0.1,
         "fecha_proceso", F.coalesce(F.col("filas_muestra"), F.lit(0)).cast("long").alias("filas_muestra"),
         F.coalesce(F.try_divide(F.col("_e").cast("double"), F.col("filas_muestra").cast("double")),
                    F.lit(0.0)).alias("tasa_estimada"))
+
+
+def audit_run_history(spark: SparkSession, root: str) -> DataFrame:
+    """Runs per batch date in the audit log: finished, stopped, files seen and verdicts."""
+    return R.audit_run_history(audit_history(spark, root))

@@ -23,6 +23,7 @@ CASES = {
     "batch_manifest": (quality.batch_manifest, quality_sql.BATCH_MANIFEST_SQL),
     "daily_quality_trend": (quality.daily_quality_trend, quality_sql.DAILY_QUALITY_TREND_SQL),
     "create_warehouse_tables": (flow.create_warehouse_tables, flow_sql.CREATE_WAREHOUSE_TABLES_SQL),
+    "audit_run_history": (reports.audit_run_history, flow_sql.AUDIT_RUN_HISTORY_SQL),
     "clean_policies": (summary.clean_policies, summary_sql.CLEAN_POLICIES_SQL),
     "clean_claims": (summary.clean_claims, summary_sql.CLEAN_CLAIMS_SQL),
     "policy_claims_join": (summary.policy_claims_join, summary_sql.POLICY_CLAIMS_JOIN_SQL),
