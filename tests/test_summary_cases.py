@@ -59,3 +59,27 @@ def test_join_keeps_claimless_policies_and_matches_row_count(spark):
     rows = S.policy_claims_join(S.clean_policies(land.policies), S.clean_claims(land.claims)).collect()
     assert len(rows) == 2 * 2 + 1
     assert sum(1 for r in rows if r.siniestro_id is None) == 1
+
+
+def test_hot_policy_and_hot_file_match_brute_force(spark):
+    # A fleet policy with most of the claims, re-sent twice, next to ordinary policies.
+    pols = [{**F2_POLICY, "poliza_id": "FLEET"}, {**F2_POLICY, "poliza_id": "FLEET", "suma_asegurada": "7"}]
+    pols += [{**F2_POLICY, "poliza_id": f"P{i:03d}", "producto": "VIDA" if i % 2 else "AUTO"} for i in range(40)]
+    clas = [{**F2_CLAIM, "siniestro_id": f"S{i:04d}", "poliza_id": "FLEET", "monto_reclamado": str(i)}
+            for i in range(600)]
+    clas += [{**F2_CLAIM, "siniestro_id": f"T{i:03d}", "poliza_id": f"P{i % 50:03d}"} for i in range(60)]
+    land = build(spark, pols, clas)
+    pol, cla = S.clean_policies(land.policies), S.clean_claims(land.claims)
+    joined = S.policy_claims_join(pol, cla)
+    from pyspark.sql import functions as F
+    brute = joined.groupBy("producto").agg(
+        F.count("poliza_id").alias("n"), F.sum("suma_asegurada").alias("s"), F.sum("prima_mensual").alias("p"),
+        F.count("siniestro_id").alias("k"), F.sum("monto_reclamado").alias("m"))
+    expected = {r.producto: (r.n, r.s, r.p, r.k, r.m) for r in brute.collect()}
+    got = {p: m for p, m in measures(land).items()}
+    assert got.keys() == expected.keys()
+    for p in got:
+        assert got[p][0] == expected[p][0] and got[p][3] == expected[p][3]
+        for a, b in zip(got[p][1:3] + got[p][4:], expected[p][1:3] + expected[p][4:]):
+            assert abs(a - b) <= 1e-9 * max(abs(a), abs(b))
+    assert expected["AUTO"][0] >= 1200
