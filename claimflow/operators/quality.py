@@ -20,7 +20,7 @@ from claimflow import contracts as C
 from claimflow.functions import (
     amount_class, batch_date, is_blank, key_text, rate_text, safe_rate, to_number,
 )
-from claimflow.functions.text import BLANK, NUMBER, UNREADABLE
+from claimflow.functions.text import BLANK, UNREADABLE
 from claimflow.operators.manifest import file_checks
 
 # Amount cell states used in the profile.

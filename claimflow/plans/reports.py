@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimflow import contracts as C
 from claimflow.operators import ingest as I
 from claimflow.operators import quality as Q
 from claimflow.operators import reports as R
