@@ -11,11 +11,6 @@ from claimflow.operators import quality as Q
 from claimflow.sources.tables import landing, manifest
 
 
-def file_stats(spark: SparkSession, root: str) -> DataFrame:
-    land = landing(spark, root)
-    return Q.file_measures(land.policies, land.claims, land.files)
-
-
 def validate_batch_files(spark: SparkSession, root: str,
                          threshold: float = C.CORRUPTION_THRESHOLD) -> DataFrame:
     """Verdict of every batch date in the manifest: rows, errors, rate, verdict, reason."""
