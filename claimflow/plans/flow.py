@@ -49,10 +49,12 @@ def _restrict(land: Landing, dates: DataFrame | None) -> Landing:
 
 
 def judge(land: Landing, threshold: float = C.CORRUPTION_THRESHOLD) -> Judged:
-    """Per-file stats and verdicts, materialised once (both are small) and lineage cut."""
+    """Per-file stats, materialised once (one row per file) with lineage cut, and verdicts.
+
+    Verdicts are a cheap join of the stats with the manifest, so they are not stored.
+    """
     stats = materialize(Q.file_measures(land.policies, land.claims, land.files))
-    verdicts = materialize(Q.verdicts(land.files, stats, threshold))
-    return Judged(land, stats, verdicts)
+    return Judged(land, stats, Q.verdicts(land.files, stats, threshold))
 
 
 def _persist(land: Landing) -> Landing:
