@@ -81,7 +81,12 @@ def register_tables(spark: SparkSession, database: str, warehouse: Warehouse) ->
         (C.AUDIT_TABLE, warehouse.audit, C.AUDIT_SCHEMA, C.AUDIT_PARTITION, C.AUDIT_DESCRIPTION),
     ):
         cols = ", ".join(f"{f.name} {f.dataType.simpleString().upper()}" for f in schema.fields)
-        spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
+        if spark.catalog.tableExists(f"{database}.{name}"):
+            # Re-pointing an external table only rewrites catalog metadata; a managed table
+            # owns its files, so it is never dropped here.
+            if spark.catalog.getTable(f"{database}.{name}").tableType != "EXTERNAL":
+                raise ValueError(f"{database}.{name} exists and is not an external table")
+            spark.sql(f"DROP TABLE {database}.{name}")
         spark.sql(
             f"CREATE TABLE {database}.{name} ({cols}) USING parquet "
             f"PARTITIONED BY ({part}) LOCATION '{path}' COMMENT '{desc}'")
