@@ -5,7 +5,8 @@ date, file and the pattern of their violations (which cells are blank, the class
 amount, whether a claim is an orphan). The grouping runs with map-side partial
 aggregation, so even a file or key holding a large share of all rows reaches each reducer
 as a handful of pattern rows. The profile is tiny (files x patterns), and every score,
-verdict and audit count below is derived from it, never from a second row scan.
+verdict and audit count below is derived from it; the only other read it needs is a scan
+of the policy key column for the orphan check.
 """
 
 from __future__ import annotations
