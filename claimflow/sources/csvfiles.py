@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimflow.functions import batch_date
+
 READ_OPTIONS = {
     "header": "true",
     "inferSchema": "false",
@@ -71,3 +73,29 @@ def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
+
+
+def list_landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed CSV files under ``folder``: path, table, batch date, arrival time and size.
+
+    Only file metadata is read (the content column of the binary file source is never
+    selected). The table is the file name's prefix (``polizas``/``siniestros``) or the file
+    name inside a ``fecha_proceso=`` folder. Zero-byte files are not listed, so a date whose
+    file is empty shows that file as missing.
+    """
+    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+               .option("pathGlobFilter", "*.csv").load(folder)
+               .select("path", "modificationTime", "length"))
+    name = F.regexp_extract("path", r"([^/]+)\.csv$", 1)
+    table = F.regexp_extract(name, r"^([a-z]+)", 1)
+    return listing.select(
+        F.col("path").alias("ruta"), table.alias("tabla"), batch_date("path").alias("fecha_proceso"),
+        F.col("modificationTime").alias("llegada"), F.col("length").alias("tamano"))
+
+
+def complete_batches(files: DataFrame) -> DataFrame:
+    """Per batch date: whether its policy file and its claim file are both present."""
+    return files.groupBy("fecha_proceso").agg(
+        F.coalesce(F.bool_or(F.col("tabla") == "polizas"), F.lit(False)).alias("hay_polizas"),
+        F.coalesce(F.bool_or(F.col("tabla") == "siniestros"), F.lit(False)).alias("hay_siniestros"),
+    ).withColumn("completo", F.col("hay_polizas") & F.col("hay_siniestros"))

@@ -98,3 +98,20 @@ def test_command_line_validate_exit_code(spark, scratch, capsys):
     assert "Result: VALIDO" in capsys.readouterr().out
     bad = _write(f"{scratch}/siniestros_20240302.csv", f"{CLA_HEADER}\n{CLA_ROW.replace('P01', 'P09')}\n")
     assert main(["validate", p, bad]) == 1
+
+
+def test_landed_file_listing_and_completeness(spark, scratch):
+    import os
+    from claimflow.sources.csvfiles import complete_batches, list_landed_files
+    os.makedirs(f"{scratch}/entrada/fecha_proceso=2024-04-20")
+    _write(f"{scratch}/entrada/polizas_20240301.csv", f"{POL_HEADER}\n{POL_ROW}\n")
+    _write(f"{scratch}/entrada/siniestros_20240301.csv", f"{CLA_HEADER}\n{CLA_ROW}\n")
+    _write(f"{scratch}/entrada/polizas_20240302.csv", f"{POL_HEADER}\n{POL_ROW}\n")
+    _write(f"{scratch}/entrada/siniestros_20240302.csv", "")
+    _write(f"{scratch}/entrada/fecha_proceso=2024-04-20/polizas.csv", f"{POL_HEADER}\n")
+    files = list_landed_files(spark, f"{scratch}/entrada")
+    assert {(r.tabla, str(r.fecha_proceso)) for r in files.collect()} == {
+        ("polizas", "2024-03-01"), ("siniestros", "2024-03-01"), ("polizas", "2024-03-02"),
+        ("polizas", "2024-04-20")}
+    done = {str(r.fecha_proceso): r.completo for r in complete_batches(files).collect()}
+    assert done == {"2024-03-01": True, "2024-03-02": False, "2024-04-20": False}
