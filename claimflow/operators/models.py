@@ -46,7 +46,7 @@ def claim_features(claims: DataFrame, policies: DataFrame) -> DataFrame:
     )
 
 
-def rejection_pipeline() -> Pipeline:
+def rejection_estimator() -> Pipeline:
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in CATEGORIES]
     encoder = OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORIES],
                             outputCols=[f"{c}_v" for c in CATEGORIES], handleInvalid="keep")
@@ -58,14 +58,14 @@ def rejection_pipeline() -> Pipeline:
 
 def fit_rejection_model(features: DataFrame) -> PipelineModel:
     """Train on decided claims (approved or rejected)."""
-    return rejection_pipeline().fit(features.where(F.col("estado").isin(DECIDED)))
+    return rejection_estimator().fit(features.where(F.col("estado").isin(DECIDED)))
 
 
 def held_out_auc(features: DataFrame, seed: int = 7, fraction: float = 0.25) -> float:
     """Area under the ROC curve on a held-out split of the decided claims."""
     decided = features.where(F.col("estado").isin(DECIDED))
     h = F.pmod(F.xxhash64(F.lit(seed), F.col("siniestro_id")), F.lit(1000)) < F.lit(int(fraction * 1000))
-    model = rejection_pipeline().fit(decided.where(~h))
+    model = rejection_estimator().fit(decided.where(~h))
     scored = model.transform(decided.where(h))
     return BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
 
