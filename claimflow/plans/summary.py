@@ -157,3 +157,19 @@ def product_totals_pooled(spark: SparkSession, root: str) -> DataFrame:
 def summary_parquet_export(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Write the product summary as Parquet, replacing the folder, and read it back."""
     return product_summary_job(spark, root, output)
+
+
+def loss_ratio_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Claimed amount over premium per region (blank region as null), accepted batches,
+    policy grain, so underwriting can compare territories."""
+    land = landing(spark, root)
+    dates = accepted_dates(land)
+    pol = S.clean_policies(_accepted(land.policies, dates), extra=("region",))
+    cla = S.clean_claims(_accepted(land.claims, dates))
+    daily = S.product_summary(pol, cla, by=("region",), grain=S.POLICY)
+    agg = daily.groupBy("region").agg(
+        F.sum("numero_polizas").cast("long").alias("polizas"),
+        F.sum("total_prima_mensual").alias("prima_total"),
+        F.sum("total_monto_reclamado").alias("monto_total"))
+    return agg.withColumn("siniestralidad", F.when(
+        F.col("prima_total") != 0, F.col("monto_total") / F.col("prima_total")))

@@ -112,3 +112,10 @@ FROM cp p LEFT JOIN (SELECT fecha_proceso, poliza_id, count(*) AS k,
   USING (fecha_proceso, poliza_id)
 GROUP BY producto
 """
+
+LOSS_RATIO_BY_REGION_SQL = CLEAN + """
+SELECT region, CAST(count(*) AS BIGINT) AS polizas, sum(prima_mensual) AS prima_total, sum(s) AS monto_total,
+  CASE WHEN sum(prima_mensual) <> 0 THEN sum(s) / sum(prima_mensual) END AS siniestralidad
+FROM policy_rows WHERE fecha_proceso IN (SELECT fecha_proceso FROM accepted)
+GROUP BY region
+"""

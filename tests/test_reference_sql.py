@@ -34,6 +34,7 @@ CASES = {
     "monthly_product_summary": (summary.monthly_product_summary, summary_sql.MONTHLY_PRODUCT_SUMMARY_SQL),
     "claims_fan_out": (summary.claims_fan_out, summary_sql.CLAIMS_FAN_OUT_SQL),
     "loss_ratio_by_product": (summary.loss_ratio_by_product, summary_sql.LOSS_RATIO_SQL),
+    "loss_ratio_by_region": (summary.loss_ratio_by_region, summary_sql.LOSS_RATIO_BY_REGION_SQL),
     "product_totals_pooled": (summary.product_totals_pooled, summary_sql.PRODUCT_TOTALS_POOLED_SQL),
     "audit_rows": (flow.audit_rows, flow_sql.AUDIT_ROWS_SQL),
     "route_batches": (flow.route_batches, flow_sql.ROUTE_BATCHES_SQL),
