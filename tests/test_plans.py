@@ -10,7 +10,12 @@ from claimflow.sources.tables import Landing, landing
 
 JOBS = [quality.validate_batch_files, quality.null_profile, quality.orphan_claims, summary.product_summary_job,
         summary.policy_claims_join, summary.product_totals_pooled, flow.audit_rows, state.policy_current_state,
-        state.policy_history, reports.orphan_resolution, reports.claims_before_policy_start]
+        state.policy_history, reports.orphan_resolution, reports.claims_before_policy_start,
+        quality.duplicate_rows_report, quality.daily_quality_trend, quality.violation_counts,
+        summary.summary_by_product_region, summary.claims_fan_out, summary.loss_ratio_by_region,
+        state.cancelled_policy_claims, state.client_portfolio, state.top_claimed_policies,
+        state.claim_status_transitions, reports.policy_conflicts, reports.sampled_error_rate,
+        flow.route_batches]
 
 
 def _plan(df):
