@@ -333,3 +333,25 @@ def summary_reload_diff(spark: SparkSession, root: str, rel_tol: float = 1e-9) -
         "fecha_carga", "producto", cambio.alias("cambio"),
         "numero_polizas_antes", "numero_polizas_despues",
         "total_monto_reclamado_antes", "total_monto_reclamado_despues")
+
+
+def _quarantined(spark: SparkSession, root: str, table: str, warehouse: str | None) -> DataFrame:
+    wh = W.Warehouse(warehouse or fresh_dir(spark, "warehouse"))
+    judged = judge(landing(spark, root))
+    rejected = judged.verdicts.where(F.col("estado_final") == C.CORRUPT).select("fecha_proceso", "motivo")
+    quarantine(judged, wh, rejected)
+    cols = [*C.DATA_COLUMNS[table], "archivo", "motivo"]
+    path = wh.quarantine(table)
+    if not W.path_exists(spark, path):
+        return spark.createDataFrame([], ", ".join(f"{c} string" for c in cols) + ", fecha_proceso date")
+    return spark.read.parquet(path).select(*cols, "fecha_proceso")
+
+
+def quarantined_policies(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Quarantine the rejected dates, then read back the policy rows held there."""
+    return _quarantined(spark, root, C.POLICY_TABLE, warehouse)
+
+
+def quarantined_claims(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Quarantine the rejected dates, then read back the claim rows held there."""
+    return _quarantined(spark, root, C.CLAIM_TABLE, warehouse)

@@ -135,3 +135,15 @@ SELECT r.fecha_proceso, CAST(count(*) AS BIGINT) AS ejecuciones,
   count(*) FILTER (fin) = 0 AS pendiente
 FROM runs r GROUP BY r.fecha_proceso
 """
+
+QUARANTINED_POLICIES_SQL = PRELUDE + f"""
+SELECT p.poliza_id, p.cliente_id, p.producto, p.suma_asegurada, p.prima_mensual, p.fecha_inicio, p.estado,
+  p.region, p.canal, p.archivo, v.motivo, p.fecha_proceso
+FROM pol p JOIN ({BATCH_VERDICTS_SQL}) v USING (fecha_proceso) WHERE v.estado_final = 'CORRUPTO'
+"""
+
+QUARANTINED_CLAIMS_SQL = PRELUDE + f"""
+SELECT c.siniestro_id, c.poliza_id, c.fecha_siniestro, c.tipo_siniestro, c.monto_reclamado, c.estado,
+  c.archivo, v.motivo, c.fecha_proceso
+FROM cla c JOIN ({BATCH_VERDICTS_SQL}) v USING (fecha_proceso) WHERE v.estado_final = 'CORRUPTO'
+"""

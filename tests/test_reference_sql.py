@@ -40,6 +40,8 @@ CASES = {
     "route_batches": (flow.route_batches, flow_sql.ROUTE_BATCHES_SQL),
     "summary_partition_load": (flow.summary_partition_load, flow_sql.SUMMARY_PARTITION_LOAD_SQL),
     "quarantine_batches": (flow.quarantine_batches, flow_sql.QUARANTINE_BATCHES_SQL),
+    "quarantined_policies": (flow.quarantined_policies, flow_sql.QUARANTINED_POLICIES_SQL),
+    "quarantined_claims": (flow.quarantined_claims, flow_sql.QUARANTINED_CLAIMS_SQL),
     "sequential_backfill": (flow.sequential_backfill, flow_sql.SEQUENTIAL_BACKFILL_SQL),
     "resume_after_stop": (flow.resume_after_stop, flow_sql.RESUME_AFTER_STOP_SQL),
     "summary_reload_diff": (flow.summary_reload_diff, flow_sql.SUMMARY_RELOAD_DIFF_SQL),
