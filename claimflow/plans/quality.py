@@ -110,3 +110,15 @@ def daily_quality_trend(spark: SparkSession, root: str, days: int = 7) -> DataFr
     window = scores.join(spread, "fecha_proceso", "left").groupBy("fecha_proceso", "tasa_error").agg(
         F.avg("_t").alias("media_7d"), F.count("_t").cast("int").alias("dias"))
     return window.withColumn("sobre_media", F.col("tasa_error") > F.col("media_7d"))
+
+
+def dropped_claim_files(spark: SparkSession, root: str, lateness_hours: int = 24) -> DataFrame:
+    """Claim files that arrive more than ``lateness_hours`` after their batch's scheduled
+    run, which the per-batch claim totals leave out, with their delay and row count."""
+    late = M.late_files(manifest(spark, root)).where(
+        (F.col("tabla") == C.CLAIM_TABLE) & (F.col("retraso_min") > lateness_hours * 60))
+    rows = landing(spark, root).claims.groupBy(F.col("archivo").alias("ruta")).agg(
+        F.count(F.lit(1)).alias("filas"))
+    return late.join(rows, "ruta", "left").select(
+        "ruta", "fecha_proceso", "llegada", "retraso_min",
+        F.coalesce(F.col("filas"), F.lit(0)).cast("long").alias("filas"))

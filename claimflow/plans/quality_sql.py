@@ -195,3 +195,10 @@ SELECT a.fecha_proceso, a.tasa_error, avg(b.tasa_error) AS media_7d, CAST(count(
 FROM q a JOIN q b ON b.fecha_proceso BETWEEN a.fecha_proceso - 6 AND a.fecha_proceso
 GROUP BY a.fecha_proceso, a.tasa_error
 """
+
+DROPPED_CLAIM_FILES_SQL = f"""
+WITH late AS ({LATE_FILES_SQL})
+SELECT l.ruta, l.fecha_proceso, l.llegada, l.retraso_min,
+  CAST((SELECT count(*) FROM siniestros s WHERE s.archivo = l.ruta) AS BIGINT) AS filas
+FROM late l WHERE l.tabla = 'siniestros' AND l.retraso_min > 24 * 60
+"""

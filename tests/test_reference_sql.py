@@ -20,6 +20,7 @@ CASES = {
     "missing_columns": (quality.missing_columns, quality_sql.MISSING_COLUMNS_SQL),
     "header_variants": (quality.header_variants, quality_sql.HEADER_VARIANTS_SQL),
     "late_files": (quality.late_files, quality_sql.LATE_FILES_SQL),
+    "dropped_claim_files": (quality.dropped_claim_files, quality_sql.DROPPED_CLAIM_FILES_SQL),
     "batch_manifest": (quality.batch_manifest, quality_sql.BATCH_MANIFEST_SQL),
     "daily_quality_trend": (quality.daily_quality_trend, quality_sql.DAILY_QUALITY_TREND_SQL),
     "create_warehouse_tables": (flow.create_warehouse_tables, flow_sql.CREATE_WAREHOUSE_TABLES_SQL),
