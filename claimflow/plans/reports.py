@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from claimflow.operators import ingest as I
 from claimflow.operators import quality as Q
 from claimflow.operators import reports as R
-from claimflow.sources.tables import (audit_history, landing, raw_claims, raw_policies, spread,
-                                     with_batch_date)
+from claimflow.sources.tables import audit_history, landing, raw_claims, raw_policies, with_batch_date
 
 
 def ingest_policy_batches(spark: SparkSession, root: str) -> DataFrame:
@@ -78,8 +77,8 @@ def sampled_error_rate(spark: SparkSession, root: str, fraction: float = 0.1,
     The orphan check still compares a sampled claim with all policy rows of its batch.
     """
     land = landing(spark, root)
-    pol = with_batch_date(spread(row_sample(raw_policies(spark, root), fraction, seed)))
-    cla = with_batch_date(spread(row_sample(raw_claims(spark, root), fraction, seed)))
+    pol = with_batch_date(row_sample(raw_policies(spark, root), fraction, seed))
+    cla = with_batch_date(row_sample(raw_claims(spark, root), fraction, seed))
     profile = Q.violation_profile(pol, cla, key_policies=land.policies)
     measured = Q.pattern_measures(Q.with_header(profile, land.files))
     agg = measured.groupBy("fecha_proceso").agg(
