@@ -58,12 +58,13 @@ def _restrict(land: Landing, dates: DataFrame | None) -> Landing:
 
 
 def judge(land: Landing, threshold: float = C.CORRUPTION_THRESHOLD) -> Judged:
-    """Per-file stats, materialised once (one row per file) with lineage cut, and verdicts.
+    """Per-file stats and per-date verdicts, each materialised once with lineage cut.
 
-    Verdicts are a cheap join of the stats with the manifest, so they are not stored.
+    Both are small (one row per file, one per date) and every later step of the flow reads
+    the verdicts, so storing them saves re-planning their joins at each use.
     """
     stats = materialize(Q.file_measures(land.policies, land.claims, land.files))
-    return Judged(land, stats, Q.verdicts(land.files, stats, threshold))
+    return Judged(land, stats, materialize(Q.verdicts(land.files, stats, threshold)))
 
 
 def _persist(land: Landing) -> Landing:
