@@ -9,16 +9,16 @@ from claimflow import contracts as C
 from claimflow.functions import batch_date
 from claimflow.operators import quality as Q
 from claimflow.operators import summary as S
-from claimflow.session import fresh_dir
+from claimflow.session import fresh_dir, materialize
 from claimflow.sources import csvfiles
 from claimflow.sources.tables import ensure_columns, landing
 
 
 def accepted_dates(land) -> DataFrame:
-    """Batch dates judged VALIDO, one row each (small: one row per date)."""
+    """Batch dates judged VALIDO, one row each, computed once and stored (one row per date)."""
     stats = Q.file_measures(land.policies, land.claims, land.files)
-    return (Q.verdicts(land.files, stats).where(F.col("estado_final") == C.VALID)
-            .select("fecha_proceso"))
+    return materialize(Q.verdicts(land.files, stats).where(F.col("estado_final") == C.VALID)
+                       .select("fecha_proceso"))
 
 
 def _accepted(df: DataFrame, dates: DataFrame, col: str = "fecha_proceso") -> DataFrame:
