@@ -13,6 +13,8 @@ Sub-packages:
 * ``operators``  DataFrame-to-DataFrame operators: ingest, quality, summary, state, reports.
 * ``plans``      named jobs ``(spark, root, ...) -> DataFrame`` over a folder of landed tables.
 * ``streaming``  Structured Streaming versions of ingest, gate and summary upsert.
+
+``python -m claimflow`` runs the validation, summary and flow jobs from a shell.
 """
 
 __version__ = "0.1.0"

@@ -77,6 +77,7 @@ def claim_totals(claims: DataFrame, money: str = "double") -> DataFrame:
 
 
 def _money(c: F.Column, money: str) -> F.Column:
+    """An amount as summed: the double itself, or rounded half-up to the cent as a decimal."""
     if money == "double":
         return c
     return F.round(c.cast("decimal(38,6)"), 2).cast("decimal(38,2)")
