@@ -24,9 +24,12 @@ def _with_group_keys(rows: DataFrame) -> DataFrame:
 
 
 def _suspects(rows: DataFrame) -> DataFrame:
-    """(length, prefix hash) groups of several rows: the only ones that can hold copies."""
-    return (_with_group_keys(rows).groupBy("_length", "_prefix").count()
-            .filter("count > 1").drop("count"))
+    """(length, prefix hash) groups of several rows: the only ones that can hold copies.
+
+    They are stored, so that the join with them can split a group that holds many rows.
+    """
+    return stored(_with_group_keys(rows).groupBy("_length", "_prefix").count()
+                  .filter("count > 1").drop("count"), "copy-suspects")
 
 
 def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -67,7 +70,7 @@ def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     rows = docs.select(F.struct("*").alias("_row"), F.col(id_col).alias("_id"),
                        _text(text_col).alias("_text"))
-    suspects = stored(_suspects(rows.select("_text")), "copy-suspects").withColumn("_hit", F.lit(True))
+    suspects = _suspects(rows.select("_text")).withColumn("_hit", F.lit(True))
     marked = _with_group_keys(rows).join(suspects, ["_length", "_prefix"], "left")
     alone = marked.filter("_hit is null").select("_row.*")
     one_each = (marked.filter("_hit").groupBy(F.sha2("_text", 256))
