@@ -31,7 +31,7 @@ def uniform(*cols: Column, seed: int = 0) -> Column:
 
 
 def running_total(df: DataFrame, key: str, value: str, order: Column, ties: list[str],
-                  rows_per_bucket: int = 20_000) -> DataFrame:
+                  rows_per_bucket: int = 2_000) -> DataFrame:
     """Add ``before``, the total of ``value`` over the rows of the same key that come earlier.
 
     ``order`` is a uniform number in [0, 1) that fixes the order within a key; rows with
