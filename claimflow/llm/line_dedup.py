@@ -105,7 +105,8 @@ def drop_frequent_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             batch = batch | F.col("id").isNull()
         runs.add(lines.filter(batch & ~F.col("empty")).select("doc_a", "doc_b", *KEY).distinct())
 
-    frequent = runs.frequent().withColumn("frequent", F.lit(True))
+    # Stored, so that the join can split the rows of a very common line.
+    frequent = stored(runs.frequent(), "frequent-lines")
     flags = (lines.filter("not empty").join(frequent, KEY).groupBy("doc_a", "doc_b")
              .agg(F.collect_set("place").alias("drop")))
     marked = rows.withColumns(document).join(flags, ["doc_a", "doc_b"], "left")
