@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Callable
+from itertools import accumulate, chain, pairwise
 
-import pyarrow as pa
+import numpy as np
 
-#: Python takes these control characters for white space; tokenizers don't.
+#: Texts with white space in a row, or with control characters that only Python takes for white space.
+_UNEVEN = re.compile(r"\s\s|[\x1c-\x1f]")
 _ODD_SPACES = re.compile("[\x1c-\x1f]")
 _UNITS = re.compile(r"\s*\S+|\s+")
 #: Each Python worker keeps its encoders and their words from task to task.
@@ -22,32 +25,49 @@ class WordEncoder:
     the memory; when it is reached, the encoder forgets its words and starts again.
     """
 
-    def __init__(self, path: str, most_words: int = 1_000_000):
+    def __init__(self, path: str, most_words: int = 2_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.words: dict[str, bytes] = {}
+        self.after_space: dict[str, bytes] = {}
+        self.as_written: dict[str, bytes] = {}
         self.most_words = most_words
 
     def _bytes(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [pa.array(x.ids, pa.uint32()).buffers()[1].to_pybytes()[:4 * len(x.ids)] if x.ids else b""
-                for x in found]
+        ids = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ends = list(accumulate(map(len, ids), initial=0))
+        flat = np.fromiter(chain.from_iterable(ids), "<u4", ends[-1]).tobytes()
+        return [flat[4 * a:4 * b] for a, b in pairwise(ends)]
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers; none for a null text."""
-        if len(self.words) > self.most_words:
-            self.words = {}
-        split = [None if _ODD_SPACES.search(t or "") else _UNITS.findall(t or "") for t in texts]
-        new = list({w for words in split if words for w in words}.difference(self.words))
+    def _learn(self, words: dict[str, bytes], texts: list[list[str]], written: Callable[[str], str]) -> None:
+        new = list(set(chain.from_iterable(texts)).difference(words))
         for start in range(0, len(new), 10_000):
             part = new[start:start + 10_000]
-            self.words.update(zip(part, self._bytes(part)))
-        known = self.words.__getitem__
-        return [b"".join(map(known, words)) if words is not None else self._bytes([text])[0]
-                for text, words in zip(texts, split)]
+            words.update(zip(part, self._bytes([written(w) for w in part])))
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers; none for a null text."""
+        if len(self.after_space) + len(self.as_written) > self.most_words:
+            self.after_space, self.as_written = {}, {}
+        even: list[list[str]] = []    # words after the first; each follows a space or holds its line feed
+        uneven: list[list[str]] = []  # first words, and texts in units of white space and word
+        for text in texts:
+            if not text:
+                even.append([])
+                uneven.append([])
+            elif not _UNEVEN.search(text):
+                first, *rest = text.replace("\n", " \n").split(" ")
+                even.append(rest)
+                uneven.append([first] if first else [])
+            else:
+                even.append([])
+                uneven.append([text] if _ODD_SPACES.search(text) else _UNITS.findall(text))
+        self._learn(self.after_space, even, lambda w: w if w[:1] == "\n" else " " + w)
+        self._learn(self.as_written, uneven, str)
+        spaced, written = self.after_space.__getitem__, self.as_written.__getitem__
+        return [b"".join(chain(map(written, first), map(spaced, rest))) for first, rest in zip(uneven, even)]
 
 
 def encoder(path: str) -> WordEncoder:
