@@ -59,8 +59,11 @@ def least_matches(threshold: float, n: int, step: int = STEP, tolerance: float =
     return bounds
 
 
-def ngram_sets(docs: DataFrame, id_col: str, text_col: str, words: int = WORDS) -> DataFrame:
-    """(id, set_a, set_b, grams, bands): distinct n-gram hashes of each text, a name for them, MinHash bands."""
+def ngram_sets(docs: DataFrame, id_col: str, text_col: str, words: int = WORDS, whole: bool = False) -> DataFrame:
+    """(id, set_a, set_b, signature): a name for the distinct n-grams of each text, and their MinHash values.
+
+    With ``whole``, the hashes of the n-grams themselves (``grams``) take the signature's place.
+    """
     kind = dict(docs.dtypes)[id_col]
     n = BANDS * ROWS
 
@@ -83,17 +86,18 @@ def ngram_sets(docs: DataFrame, id_col: str, text_col: str, words: int = WORDS)
                     continue
                 sizes = sizes[some]
                 starts = np.cumsum(sizes) - sizes
-                signature = _signatures(grams, sizes, n)
                 names = [np.add.reduceat(mix_bits(grams + np.uint64(salt)), starts).view(np.int64) for salt in (1, 2)]
-                ends = pa.array(np.append(starts, len(grams)).astype(np.int32))
-                values = pa.array(signature.view(np.int32).ravel())
+                if whole:
+                    ends, values = np.append(starts, len(grams)), grams.view(np.int64)
+                else:
+                    ends, values = np.arange(len(some) + 1) * n, _signatures(grams, sizes, n).view(np.int32).ravel()
                 yield pa.RecordBatch.from_arrays(
                     [ids.take(pa.array(some)), pa.array(names[0]), pa.array(names[1]),
-                     pa.ListArray.from_arrays(ends, pa.array(grams.view(np.int64))),
-                     pa.ListArray.from_arrays(pa.array(np.arange(0, len(values) + 1, n, dtype=np.int32)), values)],
-                    ["id", "set_a", "set_b", "grams", "signature"])
+                     pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(values))],
+                    ["id", "set_a", "set_b", column.split()[0]])
+    column = "grams array<long>" if whole else "signature array<int>"
     return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-            .mapInArrow(describe, f"id {kind}, set_a long, set_b long, grams array<long>, signature array<int>"))
+            .mapInArrow(describe, f"id {kind}, set_a long, set_b long, {column}"))
 
 
 def _candidates(texts: DataFrame) -> DataFrame:
@@ -107,8 +111,8 @@ def _candidates(texts: DataFrame) -> DataFrame:
     return met.select(F.least("text_id", "leader").alias("a"), F.greatest("text_id", "leader").alias("b")).distinct()
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """The pairs whose n-gram sets reach the threshold, pruned by their signatures first."""
+def _probable(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """The pairs that may reach the threshold by their signatures."""
     n = BANDS * ROWS
     bounds = least_matches(threshold, n)
 
@@ -122,13 +126,20 @@ def _similar(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
                 left = left[matches[left] >= least]
             yield batch.select([0, 1]).take(pa.array(left))
 
-    def side(name: str, column: str) -> DataFrame:
-        return texts.select(F.col("text_id").alias(name), F.col(column).alias(f"of_{name}"))
-    signed = pairs.join(side("a", "signature"), "a").join(side("b", "signature"), "b")
-    kept = stored(signed.select("a", "b", "of_a", "of_b").mapInArrow(alive, "a long, b long"), "near-pairs")
-    sets = kept.join(side("a", "grams"), "a").join(side("b", "grams"), "b")
+    signed = pairs.join(_side(texts, "a", "signature"), "a").join(_side(texts, "b", "signature"), "b")
+    kinds = dict(pairs.dtypes)
+    return signed.select("a", "b", "of_a", "of_b").mapInArrow(alive, f"a {kinds['a']}, b {kinds['b']}")
+
+
+def _side(texts: DataFrame, name: str, column: str) -> DataFrame:
+    return texts.select(F.col("text_id").alias(name), F.col(column).alias(f"of_{name}"))
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """The pairs whose n-gram sets reach the threshold."""
+    sets = pairs.join(_side(texts, "a", "grams"), "a").join(_side(texts, "b", "grams"), "b")
     common = F.size(F.array_intersect("of_a", "of_b"))
-    return sets.filter(common >= threshold * (F.size("of_a") + F.size("of_b") - common)).select("a", "b")
+    return sets.filter(common >= threshold * (F.size("of_a") + F.size("of_b") - common)).select("a", "b").distinct()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS,
@@ -137,27 +148,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Returns the id, ``class_id`` (the smallest id of the class), ``class_size`` (rows) and ``n_links``: the
     other rows with the same n-grams plus the different texts it was verified against. A text of fewer than ``words`` words has one n-gram, all of it. Texts without words, and null ones, are
-    alone. Rows with a null id are left out, as a link can't name them. Repeated rows count as copies. An
-    empty table gives an empty result.
+    alone. Rows with a null id are left out, as a link can't name them. Repeated rows count as copies; rows
+    with one id and different texts are in one class. An empty table gives an empty result.
     """
     known = docs.filter(F.col(id_col).isNotNull())
-    found = stored(ngram_sets(known, id_col, text_col, words), "ngram-sets")
-    copies = found.groupBy("set_a", "set_b").agg(F.min("id").alias("text_id"), F.count("*").alias("rows"))
-    copies = stored(copies, "same-ngrams")
-    # One row carries the n-grams of each different text.
-    texts = (found.join(copies.filter("rows > 1").select("set_a", "set_b", F.lit(True).alias("shared")),
-                        ["set_a", "set_b"], "left"))
-    once = texts.filter("shared is null").select(F.col("id").alias("text_id"), "grams", "signature")
-    first = (texts.filter("shared").groupBy("set_a", "set_b")
-             .agg(F.min("id").alias("text_id"), F.first("grams").alias("grams"), F.first("signature").alias("signature"))
-             .select("text_id", "grams", "signature"))
-    texts = stored(once.unionAll(first), "texts")
-
-    links = stored(_similar(_candidates(texts), texts, threshold), "near-links")
+    found = stored(ngram_sets(known, id_col, text_col, words), "signatures")
+    texts = stored(found.groupBy("set_a", "set_b").agg(
+        F.min("id").alias("text_id"), F.count("*").alias("rows"), F.first("signature").alias("signature")), "texts")
+    pairs = stored(_probable(_candidates(texts), texts, threshold), "near-pairs")
+    # Only texts of pairs still alive are read again, for their n-grams.
+    alive = pairs.select(F.explode(F.array("a", "b")).alias("alive")).distinct()
+    grams = stored(ngram_sets(known.select(id_col, text_col).join(alive, F.col(id_col) == F.col("alive"), "left_semi"),
+                              id_col, text_col, words, whole=True).withColumnRenamed("id", "text_id"), "ngrams")
+    links = stored(_verified(pairs, grams, threshold), "near-links")
     classes = connected(links)
     degree = links.select(F.explode(F.array("a", "b")).alias("text_id")).groupBy("text_id").agg(
         F.count("*").alias("links"))
-    named = (copies.join(classes.withColumnRenamed("id", "text_id"), "text_id", "left").join(degree, "text_id", "left")
+    named = (texts.drop("signature").join(classes.withColumnRenamed("id", "text_id"), "text_id", "left").join(degree, "text_id", "left")
              .select("set_a", "set_b", "rows", F.coalesce("component", "text_id").alias("class_id"),
                      F.coalesce("links", F.lit(0)).alias("links")))
     sizes = named.groupBy("class_id").agg(F.sum("rows").alias("class_size"))
