@@ -17,6 +17,11 @@ import sys
 from claimflow import contracts as C
 
 
+def _print(rows) -> None:
+    """Print a report whole: it has a few rows per batch date."""
+    rows.show(max(rows.count(), 1), truncate=False)
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="claimflow")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -50,14 +55,14 @@ def main(argv: list[str] | None = None) -> int:
         return 0 if row.estado_final == C.VALID else 1
     if args.command == "summarize":
         from claimflow.plans.summary import run_summary_files
-        run_summary_files(spark, args.policies, args.claims, args.output).show(truncate=False)
+        _print(run_summary_files(spark, args.policies, args.claims, args.output))
         return 0
     from claimflow.plans import flow
     if args.command == "daily":
         rows = flow.daily_flow(spark, args.landing, args.date, warehouse=args.warehouse)
     else:
         rows = flow.backfill_flow(spark, args.landing, warehouse=args.warehouse)
-    rows.orderBy("fecha_proceso", "nombre_archivo").show(1000, truncate=False)
+    _print(rows.orderBy("fecha_proceso", "nombre_archivo"))
     return 0
 
 

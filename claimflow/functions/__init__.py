@@ -12,10 +12,11 @@ from claimflow.functions.text import (
     key_text,
     rate_text,
     safe_rate,
+    to_cents,
     to_number,
 )
 
 __all__ = [
     "NULL_TOKENS", "NUMERIC_PATTERN", "amount_class", "batch_date", "blank_to_null",
-    "is_blank", "is_numeric", "iso_date", "key_text", "rate_text", "safe_rate", "to_number",
+    "is_blank", "is_numeric", "iso_date", "key_text", "rate_text", "safe_rate", "to_cents", "to_number",
 ]

@@ -66,6 +66,13 @@ def to_number(c: Column | str) -> Column:
     return F.when(is_numeric(c), stripped.try_cast("double"))
 
 
+def to_cents(c: Column | str) -> Column:
+    """The amount a numeric cell spells, rounded half-up to the cent once, straight from its text."""
+    c = _col(c)
+    stripped = F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.when(is_numeric(c), F.round(stripped.try_cast("decimal(38,18)"), 2).cast("decimal(38,2)"))
+
+
 def amount_class(c: Column | str) -> Column:
     """'blank', 'numero' or 'ilegible' (neither blank nor a number)."""
     c = _col(c)

@@ -102,7 +102,7 @@ def anomaly_scores(features: DataFrame, min_history: int = 5) -> DataFrame:
 
     Per (tabla, rasgo), the mean and standard deviation of the earlier batches' values give
     a z-score; a batch's score is its largest absolute z-score, with the feature behind it.
-    Batches with fewer than ``min_history`` earlier batches get no score.
+    Batches with fewer than ``min_history`` earlier batches have a null score.
     """
     w = (Window.partitionBy("tabla", "rasgo").orderBy("fecha_proceso")
          .rowsBetween(Window.unboundedPreceding, -1))
@@ -110,8 +110,8 @@ def anomaly_scores(features: DataFrame, min_history: int = 5) -> DataFrame:
         "fecha_proceso", "tabla", "rasgo", "valor",
         F.count("valor").over(w).alias("n"), F.avg("valor").over(w).alias("media"),
         F.stddev_samp("valor").over(w).alias("desv"))
-    z = z.where(F.col("n") >= min_history).withColumn(
-        "z", F.abs(F.col("valor") - F.col("media")) / F.greatest(F.coalesce("desv", F.lit(0.0)), F.lit(1e-3)))
+    away = F.abs(F.col("valor") - F.col("media")) / F.greatest(F.coalesce("desv", F.lit(0.0)), F.lit(1e-3))
+    z = z.withColumn("z", F.when(F.col("n") >= min_history, away))
     best = z.groupBy("fecha_proceso", "tabla").agg(
         F.max_by(F.struct("rasgo", "valor", "media"), "z").alias("peor"), F.max("z").alias("puntaje"))
     return best.select("fecha_proceso", "tabla", "puntaje", F.col("peor.rasgo").alias("rasgo"),

@@ -93,11 +93,12 @@ def with_orphan_flag(claims_agg: DataFrame, policies: DataFrame) -> DataFrame:
 
 
 def violation_profile(policies: DataFrame, claims: DataFrame,
-                      key_policies: DataFrame | None = None) -> DataFrame:
+                      key_policies: DataFrame | None = None, orphans: bool = True) -> DataFrame:
     """Rows per batch date, file and violation pattern, for both tables.
 
     Inputs are raw rows with ``fecha_proceso``. Orphans are judged against the keys of
-    ``key_policies`` (default: ``policies``). Columns: tabla, fecha_proceso, archivo,
+    ``key_policies`` (default: ``policies``); without ``orphans`` that join is left out and
+    ``huerfano`` is null. Columns: tabla, fecha_proceso, archivo,
     mascara (blank-cell bits), suma_asegurada / prima_mensual / monto_reclamado (amount
     states, null for the other table), huerfano, filas.
     """
@@ -112,14 +113,18 @@ def violation_profile(policies: DataFrame, claims: DataFrame,
         "suma_asegurada", "prima_mensual", F.lit(None).cast("string").alias("monto_reclamado"),
         F.lit(False).alias("huerfano"), "filas",
     )
+    by_key = [key_text("poliza_id").alias("_clave")] if orphans else []
     cla = claims.groupBy(
-        "fecha_proceso", "archivo", key_text("poliza_id").alias("_clave"),
+        "fecha_proceso", "archivo", *by_key,
         blank_mask(claims, C.CLAIM_TABLE).alias("mascara"),
         amount_state("monto_reclamado").alias("monto_reclamado"),
     ).agg(F.count(F.lit(1)).alias("filas"))
-    cla = with_orphan_flag(cla, policies if key_policies is None else key_policies).groupBy(
-        "fecha_proceso", "archivo", "mascara", "monto_reclamado", "huerfano",
-    ).agg(F.sum("filas").alias("filas"))
+    if orphans:
+        cla = with_orphan_flag(cla, policies if key_policies is None else key_policies).groupBy(
+            "fecha_proceso", "archivo", "mascara", "monto_reclamado", "huerfano",
+        ).agg(F.sum("filas").alias("filas"))
+    else:
+        cla = cla.withColumn("huerfano", F.lit(None).cast("boolean"))
     cla = cla.select(
         F.lit(C.CLAIM_TABLE).alias("tabla"), "fecha_proceso", "archivo", "mascara",
         F.lit(None).cast("string").alias("suma_asegurada"),
@@ -282,7 +287,7 @@ def null_profile(policies: DataFrame, claims: DataFrame, files: DataFrame) -> Da
     Every file with a non-empty header gets one row per column it names, with zero counts
     when the column has no blanks or the file has no rows.
     """
-    profile = violation_profile(policies, claims)
+    profile = violation_profile(policies, claims, orphans=False)
     per_file = profile.groupBy("archivo", "mascara").agg(F.sum("filas").alias("filas"))
     heads = files.where(F.size("encabezado") > 0).select(
         F.col("ruta").alias("archivo"), "tabla", "fecha_proceso",
@@ -336,7 +341,7 @@ def orphan_claims(policies: DataFrame, claims: DataFrame) -> DataFrame:
 
 def fault_presence(policies: DataFrame, claims: DataFrame, files: DataFrame) -> DataFrame:
     """Per batch date with rows: whether each kind of fault occurs at all."""
-    measured = pattern_measures(with_header(violation_profile(policies, claims), files))
+    measured = pattern_measures(with_header(violation_profile(policies, claims, orphans=False), files))
     pol = F.col("tabla") == C.POLICY_TABLE
 
     def any_of(cond: F.Column) -> F.Column:

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimflow.functions import blank_to_null, is_blank, to_number
+from claimflow.functions import blank_to_null, is_blank, to_cents, to_number
 
 MEASURES = ["numero_polizas", "total_suma_asegurada", "total_prima_mensual",
             "numero_siniestros", "total_monto_reclamado"]
@@ -25,26 +25,30 @@ JOINED = "joined"
 POLICY = "policy"
 
 
-def clean_policies(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+READ_MONEY = {"double": to_number, "decimal": to_cents}
+
+
+def clean_policies(raw: DataFrame, extra: tuple[str, ...] = (), money: str = "double") -> DataFrame:
     """Policy rows with key and product present and amounts cast to numbers.
 
     ``raw`` holds raw text with ``fecha_proceso``. Keys and product stay raw text;
     amounts are the number their text spells, else null (negatives kept). ``extra`` raw
-    columns are carried along with blanks as null.
+    columns are carried along with blanks as null. ``money='decimal'`` reads amounts to the cent.
     """
+    amount = READ_MONEY[money]
     return raw.where(~is_blank("poliza_id") & ~is_blank("producto")).select(
         "fecha_proceso", "poliza_id", "producto",
-        to_number("suma_asegurada").alias("suma_asegurada"),
-        to_number("prima_mensual").alias("prima_mensual"),
+        amount("suma_asegurada").alias("suma_asegurada"),
+        amount("prima_mensual").alias("prima_mensual"),
         *[blank_to_null(c).alias(c) for c in extra],
     )
 
 
-def clean_claims(raw: DataFrame) -> DataFrame:
+def clean_claims(raw: DataFrame, money: str = "double") -> DataFrame:
     """Claim rows with claim and policy keys present and the amount cast to a number."""
     return raw.where(~is_blank("siniestro_id") & ~is_blank("poliza_id")).select(
         "fecha_proceso", "siniestro_id", "poliza_id",
-        to_number("monto_reclamado").alias("monto_reclamado"),
+        READ_MONEY[money]("monto_reclamado").alias("monto_reclamado"),
         blank_to_null("estado").alias("estado"),
     )
 
@@ -77,10 +81,8 @@ def claim_totals(claims: DataFrame, money: str = "double") -> DataFrame:
 
 
 def _money(c: F.Column, money: str) -> F.Column:
-    """An amount as summed: the double itself, or rounded half-up to the cent as a decimal."""
-    if money == "double":
-        return c
-    return F.round(c.cast("decimal(38,6)"), 2).cast("decimal(38,2)")
+    """An amount as summed: a double, or an exact decimal to the cent."""
+    return c if money == "double" else c.cast("decimal(38,2)")
 
 
 def product_summary(policies: DataFrame, claims: DataFrame, by: tuple[str, ...] = ("producto",),
@@ -89,8 +91,8 @@ def product_summary(policies: DataFrame, claims: DataFrame, by: tuple[str, ...]
 
     ``grain='joined'`` counts a policy row once per matching claim (at least once);
     ``grain='policy'`` counts it once. Claim counts and claim amounts are the same in both.
-    Repeated rows count each time. ``money='decimal'`` rounds each amount half-up to the
-    cent and sums exactly as DECIMAL(38,2). The batch date is returned as ``fecha_carga``.
+    Repeated rows count each time. ``money='decimal'`` takes amounts read to the cent and
+    sums them exactly as DECIMAL(38,2). The batch date is returned as ``fecha_carga``.
     """
     keys = ["fecha_proceso", "poliza_id"]
     pol = policies.groupBy(*keys, *by).agg(

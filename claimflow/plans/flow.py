@@ -94,9 +94,13 @@ def load_accepted(spark: SparkSession, judged: Judged, warehouse: W.Warehouse,
 
 
 def quarantine(judged: Judged, warehouse: W.Warehouse, reasons: DataFrame) -> None:
-    """Write the raw rows of the given rejected dates to the quarantine tables."""
+    """Hold the raw rows of the given rejected dates in the quarantine tables.
+
+    Every judged date that isn't among them leaves the quarantine.
+    """
+    days = [r[0] for r in judged.verdicts.select("fecha_proceso").collect()]
     for table in (C.POLICY_TABLE, C.CLAIM_TABLE):
-        W.quarantine_rows(judged.land.raw(table), reasons, warehouse.quarantine(table))
+        W.quarantine_rows(judged.land.raw(table), reasons, warehouse.quarantine(table), days)
 
 
 def audit(judged: Judged, dates: DataFrame, run_id: str, seconds: int) -> DataFrame:
@@ -223,12 +227,17 @@ def sequential_backfill(spark: SparkSession, root: str, warehouse: str | None =
 
     Dates before the first rejected date are loaded, the first rejected date is
     quarantined, and every later date is blocked: neither loaded, quarantined nor
-    audited. Once the blocking date is cleared, a rerun continues from it.
+    audited. Once the blocking date is cleared, a rerun continues from it: dates that an
+    earlier run has loaded are neither judged nor audited again. Rows come in date order.
     """
     start = time.time()
     run_id = run_id or f"run-{uuid.uuid4().hex[:16]}"
     wh = _warehouse(spark, root, warehouse)
-    land = _persist(landing(spark, root))
+    log = W.read_or_empty(spark, wh.audit, C.AUDIT_SCHEMA)
+    earlier = materialize(log.where(F.col("estado_final") == C.VALID).select("fecha_proceso").distinct())
+    todo = materialize(landing(spark, root).files.select("fecha_proceso").distinct().join(
+        earlier, "fecha_proceso", "left_anti"))
+    land = _persist(_restrict(landing(spark, root), todo))
     try:
         judged = judge(land)
         outcomes = materialize(sequential_outcomes(judged.verdicts))
@@ -241,7 +250,8 @@ def sequential_backfill(spark: SparkSession, root: str, warehouse: str | None =
         W.append_rows(rows, wh.audit, C.AUDIT_SCHEMA, C.AUDIT_PARTITION)
     finally:
         _release(land)
-    return outcomes.select("fecha_proceso", "resultado")
+    return (earlier.select("fecha_proceso", F.lit(CARGADO).alias("resultado"))
+            .unionByName(outcomes.select("fecha_proceso", "resultado")).orderBy("fecha_proceso"))
 
 
 def create_warehouse_tables(spark: SparkSession, root: str, warehouse: str | None = None,

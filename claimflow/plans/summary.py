@@ -140,7 +140,7 @@ def loss_ratio_by_product(spark: SparkSession, root: str) -> DataFrame:
 def product_totals_pooled(spark: SparkSession, root: str) -> DataFrame:
     """All batches by product at both grains, money summed exactly to the cent."""
     land = landing(spark, root)
-    pol, cla = S.clean_policies(land.policies), S.clean_claims(land.claims)
+    pol, cla = S.clean_policies(land.policies, money="decimal"), S.clean_claims(land.claims, money="decimal")
     parts = []
     for grain in (S.JOINED, S.POLICY):
         daily = S.product_summary(pol, cla, grain=grain, money="decimal")

@@ -114,12 +114,18 @@ def append_rows(rows: DataFrame, path: str, schema: T.StructType, partition: str
     _conform(rows, schema).repartition(partition).write.mode("append").partitionBy(partition).parquet(path)
 
 
-def quarantine_rows(raw: DataFrame, reasons: DataFrame, path: str) -> None:
+def quarantine_rows(raw: DataFrame, reasons: DataFrame, path: str, judged: list | None = None) -> None:
     """Write every raw row of the rejected dates, unchanged, with its file and reason.
 
     ``raw`` holds the raw text rows with ``fecha_proceso``; ``reasons`` one row per
-    rejected date (``fecha_proceso``, ``motivo``). A rerun replaces a date's partition.
+    rejected date (``fecha_proceso``, ``motivo``). A rerun replaces a date's partition;
+    dates of ``judged`` that are no longer rejected are left without rows.
     """
+    spark = raw.sparkSession
+    # Partition values only: bounded by the calendar.
+    days = T.StructType([T.StructField("fecha_proceso", T.DateType())])
+    held = {r[0] for r in read_or_empty(spark, path, days).distinct().collect()} if judged else set()
+    released = held & set(judged or []) - {r[0] for r in reasons.select("fecha_proceso").collect()}
     # One row per rejected batch date: bounded by the number of dates, never by rows.
     rows = raw.join(F.broadcast(reasons.select("fecha_proceso", "motivo")), "fecha_proceso")
     cols = [c for c in raw.columns if c != "fecha_proceso"]
@@ -127,6 +133,9 @@ def quarantine_rows(raw: DataFrame, reasons: DataFrame, path: str) -> None:
     # No shuffle by date: a rejected day may be large, so every task writes its own file.
     (out.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("fecha_proceso").parquet(path))
+    for day in released:
+        empty = spark.createDataFrame([], out.drop("fecha_proceso").schema)
+        empty.write.mode("overwrite").parquet(f"{path}/fecha_proceso={day.isoformat()}")
 
 
 def describe_tables(spark: SparkSession, database: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from claimflow import contracts as C
 from claimflow.plans import flow
 from claimflow.sources.warehouse import Warehouse, read_or_empty
+from tests.builders import F2_CLAIM, F2_POLICY, build
 
 
 def _table(spark, path, schema):
@@ -65,6 +66,37 @@ def test_sequential_backfill_blocks_after_first_rejection(spark, data_dir, scrat
     assert set(results[:k]) == {flow.CARGADO} and set(results[k + 1:]) <= {flow.BLOQUEADO}
 
 
+def _landed(spark, path, amount):
+    """Write a landing of two dates; the first date's premium is ``amount``."""
+    for day, premium in (("2024-03-01", amount), ("2024-03-02", "100")):
+        land = build(spark, [{**F2_POLICY, "prima_mensual": premium}], [F2_CLAIM], day)
+        for name, rows in (("polizas", land.policies), ("siniestros", land.claims), ("archivos", land.files)):
+            rows.drop("fecha_proceso").write.mode("append").parquet(f"{path}/{name}.parquet")
+    spark.createDataFrame([], C.SUMMARY_SCHEMA).write.parquet(f"{path}/resumen_historico.parquet")
+
+
+def test_an_accepted_date_leaves_the_quarantine(spark, scratch):
+    _landed(spark, f"{scratch}/bad", "abc")
+    _landed(spark, f"{scratch}/good", "100")
+    wh = Warehouse(f"{scratch}/wh")
+    held = lambda table: spark.read.parquet(wh.quarantine(table)).count()
+    flow.backfill_flow(spark, f"{scratch}/bad", warehouse=f"{scratch}/wh")
+    assert (held(C.POLICY_TABLE), held(C.CLAIM_TABLE)) == (1, 1)
+    flow.backfill_flow(spark, f"{scratch}/good", warehouse=f"{scratch}/wh")
+    assert (held(C.POLICY_TABLE), held(C.CLAIM_TABLE)) == (0, 0)
+
+
+def test_sequential_rerun_continues_at_the_cleared_date(spark, scratch):
+    _landed(spark, f"{scratch}/bad", "abc")
+    _landed(spark, f"{scratch}/good", "100")
+    run = lambda name: [r.resultado for r in flow.sequential_backfill(spark, f"{scratch}/{name}", f"{scratch}/wh").collect()]
+    assert run("bad") == [flow.CUARENTENA, flow.BLOQUEADO]
+    assert run("good") == run("good") == [flow.CARGADO, flow.CARGADO]
+    audit = read_or_empty(spark, Warehouse(f"{scratch}/wh").audit, C.AUDIT_SCHEMA)
+    counts = {(str(r.fecha_proceso), r.estado_final): r["count"] for r in audit.groupBy("fecha_proceso", "estado_final").count().collect()}
+    assert counts == {("2024-03-01", C.CORRUPT): 2, ("2024-03-01", C.VALID): 2, ("2024-03-02", C.VALID): 2}
+
+
 def test_create_tables_keeps_rows_unless_replaced(spark, data_dir, scratch):
     root = f"{data_dir}/sf0.001"
     described = flow.create_warehouse_tables(spark, root, warehouse=scratch, database="cf_keep")

@@ -34,3 +34,4 @@ def test_anomaly_score_flags_the_batch_whose_column_went_blank(spark):
     scores = ML.anomaly_scores(ML.batch_profiles(nulls, amounts)).orderBy(F.col("puntaje").desc()).collect()
     assert scores[0].fecha_proceso == day0 + dt.timedelta(days=15)
     assert scores[0].rasgo == "nulos:prima_mensual"
+    assert len(scores) == 20 and sum(r.puntaje is None for r in scores) == 5

@@ -83,3 +83,11 @@ def test_hot_policy_and_hot_file_match_brute_force(spark):
         for a, b in zip(got[p][1:3] + got[p][4:], expected[p][1:3] + expected[p][4:]):
             assert abs(a - b) <= 1e-9 * max(abs(a), abs(b))
     assert expected["AUTO"][0] >= 1200
+
+
+def test_cents_are_rounded_once_from_the_text(spark):
+    from claimflow.functions import to_cents
+    texts = ["0.0049999999", "0.005", "-0.005", " 1.250 ", "1e3", "abc", None, "250000.0"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [r[0] for r in rows.orderBy("i").select(to_cents("t").cast("string")).collect()]
+    assert got == ["0.00", "0.01", "-0.01", "1.25", "1000.00", None, None, "250000.00"]
