@@ -138,7 +138,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, id_col: str = "do
     """The token ids of each document, cut where they exceed a sequence.
 
     Returns ``id_col``, ``piece`` (from 0), ``start`` (ids before it), ``length``, ``ids_crc32`` and, if
-    asked for, ``ids`` (little-endian unsigned 32-bit). ``end_id`` closes each document. Of a long
+    asked for, ``ids`` (little-endian, unsigned, 16 bits each if the tokenizer's ids fit, else 32). The checksum is that
+    of 32-bit ids. ``end_id`` closes each document. Of a long
     document, all pieces but the first are full. A null text is empty and gives one piece.
     """
     rows = docs.select(F.col(id_col).alias(id_col), F.col(text_col).alias("_text"))
@@ -147,7 +148,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, id_col: str = "do
     end = end_id.to_bytes(4, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer).encode
+        tokens_of = encoder(tokenizer)
+        encode, short = tokens_of.encode, tokens_of.tokenizer.get_vocab_size() <= 1 << 16
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
@@ -163,7 +165,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, id_col: str = "do
                         length.append(b - a)
                         crc.append(zlib.crc32(tokens[4 * a:4 * b]))
                         if with_ids:
-                            ids.append(tokens[4 * a:4 * b])
+                            part_ids = np.frombuffer(tokens, "<u4", b - a, 4 * a)
+                            ids.append(part_ids.astype("<u2" if short else "<u4").tobytes())
                 columns = [part.column(0).take(pa.array(at_row, pa.int64())), pa.array(piece, pa.int32()),
                            *[pa.array(x, pa.int64()) for x in (start, length, crc)]]
                 names = [id_col, "piece", "start", "length", "ids_crc32"]
@@ -179,8 +182,11 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, id_col: str = "doc_id", t
 
     Repeated rows are packed each. An empty table gives an empty result.
     """
-    pieces = stored(token_pieces(docs, tokenizer, end_id, id_col, text_col, capacity, with_ids), "pieces")
-    return assign_sequences(pieces, "length", [id_col, "piece", "ids_crc32"], capacity)
+    pieces = stored(token_pieces(docs, tokenizer, end_id, id_col, text_col, capacity, with_ids)
+                    .withColumn("_piece", F.monotonically_increasing_id()), "pieces")
+    # Only numbers and lengths are dealt out to find the places; the ids move once, to meet them.
+    places = assign_sequences(pieces.select("_piece", "length"), "length", ["_piece"], capacity).drop("length")
+    return pieces.join(places, "_piece").drop("_piece")
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:

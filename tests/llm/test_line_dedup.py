@@ -18,8 +18,7 @@ def test_lines_of_many_documents_go(documents):
 def test_all_lines_dropped_and_repeated_rows(documents):
     rows = [(i, "x") for i in range(3)] + [(0, "x"), (None, "x\ny"), (None, "y")]
     got = sorted((r.doc_id or -1, r.text) for r in drop_frequent_lines(documents(*rows), min_docs=4).collect())
-    assert got == [(-1, "y"), (-1, "y"), (-1, ""), (1, ""), (2, ""), (-1, "")] or sorted(got) == [
-        (-1, ""), (-1, ""), (-1, "y"), (-1, "y"), (1, ""), (2, "")]
+    assert got == [(-1, ""), (-1, ""), (-1, "y"), (-1, "y"), (1, ""), (2, "")]
 
 
 def test_many_batches_are_compacted_and_count_alike(documents, spark):

@@ -51,7 +51,7 @@ def test_packing_loses_nothing_and_leaves_no_gap(documents):
     sequences, texts = {}, {}
     for r in pack(docs, tokenizer_file("byte_bpe_50k.json"), end_id=2, with_ids=True).collect():
         sequences.setdefault(r.sequence_id, []).append((r.offset, r.length))
-        assert len(r.ids) == 4 * r.length and zlib.crc32(r.ids) == r.ids_crc32
+        assert zlib.crc32(np.frombuffer(r.ids, "<u2").astype("<u4").tobytes()) == r.ids_crc32
         texts.setdefault(r.doc_id, {})[r.start] = r
     for pieces in sequences.values():
         at = 0
@@ -61,7 +61,7 @@ def test_packing_loses_nothing_and_leaves_no_gap(documents):
         assert at <= 1024
     for i, text in enumerate(TEXTS):
         pieces = [texts[i][k] for k in sorted(texts[i])]
-        assert b"".join(bytes(p.ids) for p in pieces) == ids("byte_bpe_50k.json", text, 2).tobytes()
+        assert b"".join(bytes(p.ids) for p in pieces) == ids("byte_bpe_50k.json", text, 2).astype("<u2").tobytes()
         assert [p.piece for p in pieces] == list(range(len(pieces))) and all(p.length == 1024 for p in pieces[1:])
     assert pack(docs.filter("false"), tokenizer_file("byte_bpe_50k.json"), end_id=2).count() == 0
 
