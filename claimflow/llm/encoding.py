@@ -13,6 +13,8 @@ import numpy as np
 _UNEVEN = re.compile(r"\s\s|[\x1c-\x1f]")
 _ODD_SPACES = re.compile("[\x1c-\x1f]")
 _UNITS = re.compile(r"\s*\S+|\s+")
+#: Set between words that are encoded together. Texts hardly ever hold it, and no token joins it with a word.
+_MARK = " \0"
 #: Each Python worker keeps its encoders and their words from task to task.
 _ENCODERS: dict[str, WordEncoder] = {}
 
@@ -31,6 +33,7 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.mark = self.tokenizer.encode(_MARK, add_special_tokens=False).ids
         self.after_space: dict[str, bytes] = {}
         self.as_written: dict[str, bytes] = {}
         self.most_words = most_words
@@ -41,11 +44,22 @@ class WordEncoder:
         flat = np.fromiter(chain.from_iterable(ids), "<u4", ends[-1]).tobytes()
         return [flat[4 * a:4 * b] for a, b in pairwise(ends)]
 
-    def _learn(self, words: dict[str, bytes], texts: list[list[str]], written: Callable[[str], str]) -> None:
+    def _bytes_spaced(self, words: list[str]) -> list[bytes]:
+        """The same for words that begin with white space: encoded many at a time, with a mark after each."""
+        lines = [_MARK.join([*words[i:i + 50], ""]) for i in range(0, len(words), 50)]
+        encoded = self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)
+        flat = np.concatenate([np.array(x.ids, "<u4") for x in encoded])
+        ends = np.flatnonzero(flat == self.mark[-1]) + 1
+        if len(ends) != len(words):  # a word holds the mark itself
+            return self._bytes(words)
+        begins, ends, flat = [0, *ends[:-1].tolist()], (ends - len(self.mark)).tolist(), flat.tobytes()
+        return [flat[4 * a:4 * b] for a, b in zip(begins, ends)]
+
+    def _learn(self, words: dict[str, bytes], texts: list[list[str]], ids_of: Callable) -> None:
         new = list(set(chain.from_iterable(texts)).difference(words))
         for start in range(0, len(new), 10_000):
             part = new[start:start + 10_000]
-            words.update(zip(part, self._bytes([written(w) for w in part])))
+            words.update(zip(part, ids_of(part)))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; none for a null text."""
@@ -57,15 +71,21 @@ class WordEncoder:
             if not text:
                 even.append([])
                 uneven.append([])
-            elif not _UNEVEN.search(text):
-                first, *rest = text.replace("\n", " \n").split(" ")
+                continue
+            first, *rest = text.replace("\n", " \n").split(" ")
+            if text.replace("\n", "").isprintable():  # no white space but spaces and line feeds
+                is_even = "" not in rest and "\n" not in rest
+            else:
+                is_even = not _UNEVEN.search(text)
+            if is_even:
                 even.append(rest)
                 uneven.append([first] if first else [])
             else:
                 even.append([])
                 uneven.append([text] if _ODD_SPACES.search(text) else _UNITS.findall(text))
-        self._learn(self.after_space, even, lambda w: w if w[:1] == "\n" else " " + w)
-        self._learn(self.as_written, uneven, str)
+        self._learn(self.after_space, even,
+                    lambda words: self._bytes_spaced([w if w[:1] == "\n" else " " + w for w in words]))
+        self._learn(self.as_written, uneven, self._bytes)
         spaced, written = self.after_space.__getitem__, self.as_written.__getitem__
         return [b"".join(chain(map(written, first), map(spaced, rest))) for first, rest in zip(uneven, even)]
 
