@@ -26,13 +26,14 @@ NUMERIC = ["log_monto", "dias_reporte", "log_suma", "log_prima", "monto_sobre_su
 def claim_features(claims: DataFrame, policies: DataFrame) -> DataFrame:
     """Features of current claims joined to their current policy (one row per policy).
 
-    Claims per policy are counted before the join, so the fleet policy is one row.
+    Claims per policy are counted first and attached to the policies, so the claims are joined
+    once, and that join can split the claims of a fleet policy.
     """
     per_policy = claims.where(F.col("poliza_id").isNotNull()).groupBy("poliza_id").agg(
         F.count(F.lit(1)).alias("siniestros_poliza"))
     pol = policies.select("poliza_id", "producto", "region", F.col("estado").alias("estado_poliza"),
                           "suma_asegurada", "prima_mensual")
-    rows = claims.join(pol, "poliza_id", "left").join(per_policy, "poliza_id", "left")
+    rows = claims.join(pol.join(per_policy, "poliza_id", "full"), "poliza_id", "left")
     return rows.select(
         "siniestro_id", "poliza_id", "estado", "monto_reclamado",
         *[F.coalesce(F.col(c), F.lit("?")).alias(c) for c in CATEGORIES],
