@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable
+import string
+from collections.abc import Callable, Iterable
 from itertools import accumulate, chain, pairwise
 
 import numpy as np
@@ -55,12 +56,27 @@ class WordEncoder:
         begins, ends, flat = [0, *ends[:-1].tolist()], (ends - len(self.mark)).tolist(), flat.tobytes()
         return [flat[4 * a:4 * b] for a, b in zip(begins, ends)]
 
-    def _learn(self, words: dict[str, bytes], texts: list[list[str]], ids_of: Callable) -> None:
+    def _learn(self, words: dict[str, bytes], texts: Iterable[Iterable[str]], ids_of: Callable) -> None:
         new = list(set(chain.from_iterable(texts)).difference(words))
         for start in range(0, len(new), 10_000):
             part = new[start:start + 10_000]
             words.update(zip(part, ids_of(part)))
 
+    def _learn_spaced(self, texts: list[list[str]]) -> None:
+        """Learn words that follow a space. Symbols after a letter or digit begin a token of their own, so
+        a word that ends in them is put together from what comes before them and the symbols."""
+        new = set(chain.from_iterable(texts)).difference(self.after_space)
+        stems = {}
+        for word in new:
+            stem = word.rstrip(string.punctuation)
+            if len(stem) < len(word) and stem[-1:].isalnum():
+                stems[word] = stem
+        self._learn(self.after_space, [new.difference(stems), stems.values()],
+                    lambda words: self._bytes_spaced([w if w[:1] == "\n" else " " + w for w in words]))
+        self._learn(self.as_written, [[word[len(stem):] for word, stem in stems.items()]], self._bytes)
+        for word, stem in stems.items():
+            self.after_space[word] = self.after_space[stem] + self.as_written[word[len(stem):]]
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; none for a null text."""
         if len(self.after_space) + len(self.as_written) > self.most_words:
@@ -83,8 +99,7 @@ class WordEncoder:
             else:
                 even.append([])
                 uneven.append([text] if _ODD_SPACES.search(text) else _UNITS.findall(text))
-        self._learn(self.after_space, even,
-                    lambda words: self._bytes_spaced([w if w[:1] == "\n" else " " + w for w in words]))
+        self._learn_spaced(even)
         self._learn(self.as_written, uneven, self._bytes)
         spaced, written = self.after_space.__getitem__, self.as_written.__getitem__
         return [b"".join(chain(map(written, first), map(spaced, rest))) for first, rest in zip(uneven, even)]

@@ -44,7 +44,7 @@ class WaveletMatrix:
             per_block = np.bitwise_count(padded).reshape(-1, BLOCK // 8).sum(axis=1, dtype=np.uint32)
             planes.append(packed.tobytes())
             ranks.append(np.concatenate([[0], np.cumsum(per_block)]).astype(np.uint32).tobytes())
-            ids = np.concatenate([ids[~ones], ids[ones]])
+            ids = np.concatenate([ids[np.flatnonzero(~ones)], ids[np.flatnonzero(ones)]])
         return cls(len(ids), planes, ranks)
 
     def _ones(self, plane: int, i: int) -> int:
@@ -105,8 +105,8 @@ class WaveletMatrix:
         for p in range(len(self.planes) - 1, -1, -1):
             ones = np.unpackbits(self.planes[p], count=self.n).astype(bool)
             zeros, moved = self.n - int(ones.sum()), np.empty_like(ids)
-            moved[~ones] = ids[:zeros]
-            moved[ones] = ids[zeros:] | np.uint32(1 << len(self.planes) - 1 - p)
+            moved[np.flatnonzero(~ones)] = ids[:zeros]
+            moved[np.flatnonzero(ones)] = ids[zeros:] | np.uint32(1 << len(self.planes) - 1 - p)
             ids = moved
         return ids
 
