@@ -4,6 +4,7 @@
     python -m claimflow summarize POLICIES.csv CLAIMS.csv OUTPUT_DIR
     python -m claimflow daily LANDING_DIR WAREHOUSE_DIR [YYYY-MM-DD]
     python -m claimflow backfill LANDING_DIR WAREHOUSE_DIR
+    python -m claimflow files CSV_DIR WAREHOUSE_DIR [YYYY-MM-DD]
 
 ``validate`` prints the error rate, the error count and the verdict, and exits with 1 for
 a rejected batch, so a scheduler can branch on it.
@@ -39,6 +40,10 @@ def main(argv: list[str] | None = None) -> int:
     b = sub.add_parser("backfill", help="run every landed batch date")
     b.add_argument("landing")
     b.add_argument("warehouse")
+    f = sub.add_parser("files", help="run one or every batch date straight from a folder of CSV files")
+    f.add_argument("landing")
+    f.add_argument("warehouse")
+    f.add_argument("date", nargs="?")
     args = parser.parse_args(argv)
 
     from claimflow.session import build_session
@@ -60,6 +65,8 @@ def main(argv: list[str] | None = None) -> int:
     from claimflow.plans import flow
     if args.command == "daily":
         rows = flow.daily_flow(spark, args.landing, args.date, warehouse=args.warehouse)
+    elif args.command == "files":
+        rows = flow.csv_folder_backfill(spark, args.landing, args.warehouse, batch_date=args.date)
     else:
         rows = flow.backfill_flow(spark, args.landing, warehouse=args.warehouse)
     _print(rows.orderBy("fecha_proceso", "nombre_archivo"))

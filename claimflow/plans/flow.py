@@ -22,7 +22,8 @@ from claimflow.operators import quality as Q
 from claimflow.operators import summary as S
 from claimflow.session import fresh_dir, materialize
 from claimflow.sources import warehouse as W
-from claimflow.sources.tables import Landing, audit_history, landing, summary_history
+from claimflow.sources.csvlines import csv_landing, file_manifest, file_names, line_faults, read_lines
+from claimflow.sources.tables import Landing, audit_history, landing, read_table, summary_history
 
 CARGADO = "cargado"
 CUARENTENA = "cuarentena"
@@ -121,9 +122,12 @@ def init_warehouse(spark: SparkSession, root: str, warehouse: W.Warehouse,
 
 def run_dates(spark: SparkSession, root: str, warehouse: W.Warehouse,
               dates: DataFrame | None = None, run_id: str | None = None,
-              threshold: float = C.CORRUPTION_THRESHOLD, keep_parsed: bool = True) -> DataFrame:
+              threshold: float = C.CORRUPTION_THRESHOLD, keep_parsed: bool = True,
+              land: Landing | None = None) -> DataFrame:
     """Run the daily flow for ``dates`` (all landed dates when None) as one job.
 
+    The input is ``land``, or else the landed tables under ``root``.
+
     Returns the audit rows written by this run. Each date is judged alone, so a rejected
     date never holds up another, and the outcome does not depend on processing order.
     With ``keep_parsed`` the input is scanned once and its rows kept (memory, then local
@@ -132,7 +136,7 @@ def run_dates(spark: SparkSession, root: str, warehouse: W.Warehouse,
     """
     start = time.time()
     run_id = run_id or f"run-{uuid.uuid4().hex[:16]}"
-    land = _restrict(landing(spark, root), dates)
+    land = _restrict(land or landing(spark, root), dates)
     land = _persist(land) if keep_parsed else land
     try:
         judged = judge(land, threshold)
@@ -185,6 +189,38 @@ def backfill_flow(spark: SparkSession, root: str, warehouse: str | None = None,
     return run_dates(spark, root, wh, None, run_id)
 
 
+def csv_folder_backfill(spark: SparkSession, folder: str, warehouse: str | None = None,
+                        history: DataFrame | None = None, batch_date: str | None = None,
+                        run_id: str | None = None) -> DataFrame:
+    """Run the daily flow straight from a folder of CSV files; return the run's audit rows.
+
+    Header, encoding, malformed lines and rows come from the files, which stay untouched. A new summary table
+    starts as ``history``. With ``batch_date`` only that date is run, else all.
+    """
+    wh = W.Warehouse(warehouse or fresh_dir(spark, "warehouse"))
+    W.create_table(spark, wh.summary, C.SUMMARY_SCHEMA, C.SUMMARY_PARTITION, seed=history)
+    W.create_table(spark, wh.audit, C.AUDIT_SCHEMA, C.AUDIT_PARTITION)
+    dates = _one_date(spark, batch_date) if batch_date else None
+    return run_dates(spark, folder, wh, dates, run_id, land=csv_landing(spark, folder))
+
+
+def csv_file_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Describe every CSV file of a folder from its own content."""
+    return file_manifest(read_lines(spark, folder), file_names(spark, folder))
+
+
+def csv_line_faults(spark: SparkSession, root: str) -> DataFrame:
+    """Every faulty line of the landed CSV files, by its position."""
+    return line_faults(read_table(spark, root, "lineas_csv"))
+
+
+def audit_log_after_backfill(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """The whole audit table after a backfill on top of the earlier log."""
+    wh = _warehouse(spark, root, warehouse, audit_seed=True)
+    run_dates(spark, root, wh)
+    return W.read_or_empty(spark, wh.audit, C.AUDIT_SCHEMA)
+
+
 def finished_dates(spark: SparkSession, root: str, warehouse: W.Warehouse) -> DataFrame:
     """Dates with an audit row carrying a final status (runs that completed)."""
     audit_rows = W.read_or_empty(spark, warehouse.audit, C.AUDIT_SCHEMA)

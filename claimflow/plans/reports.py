@@ -5,10 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimflow import contracts as C
 from claimflow.operators import ingest as I
 from claimflow.operators import quality as Q
 from claimflow.operators import reports as R
-from claimflow.sources.tables import audit_history, landing, raw_claims, raw_policies, with_batch_date
+from claimflow.sources.tables import (
+    audit_history,
+    landing,
+    manifest,
+    raw_claims,
+    raw_policies,
+    summary_history,
+    with_batch_date,
+)
 
 
 def ingest_policy_batches(spark: SparkSession, root: str) -> DataFrame:
@@ -95,3 +104,24 @@ def sampled_error_rate(spark: SparkSession, root: str, fraction: float = 0.1,
 def audit_run_history(spark: SparkSession, root: str) -> DataFrame:
     """Runs per batch date in the audit log: finished, stopped, files seen and verdicts."""
     return R.audit_run_history(audit_history(spark, root))
+
+
+def warehouse_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per date: landed files, runs and summary rows, and whether they fit together.
+
+    One accepted run is enough for a summary, whatever other runs of the date say.
+    """
+    files = manifest(spark, root).groupBy(F.col("fecha_proceso").alias("fecha")).agg(F.count(F.lit(1)).alias("archivos"))
+    runs = audit_history(spark, root).groupBy(F.col("fecha_proceso").alias("fecha")).agg(
+        F.countDistinct("proceso_id").alias("ejecuciones"),
+        F.coalesce(F.bool_or(F.col("estado_final") == C.VALID), F.lit(False)).alias("_valido"),
+        F.coalesce(F.bool_or(F.col("estado_final") == C.CORRUPT), F.lit(False)).alias("_corrupto"))
+    loaded = summary_history(spark, root).groupBy(F.col("fecha_carga").alias("fecha")).agg(
+        F.count(F.lit(1)).alias("filas_resumen"))
+    every = files.join(runs, "fecha", "full").join(loaded, "fecha", "full").na.fill(
+        0, ["archivos", "ejecuciones", "filas_resumen"]).na.fill(False, ["_valido", "_corrupto"])
+    has_rows = F.col("filas_resumen") > 0
+    state = (F.when(F.col("_valido") & has_rows, "correcto").when(F.col("_valido"), "falta_resumen")
+             .when(has_rows, "resumen_sin_aceptar").when(F.col("_corrupto"), "correcto")
+             .when(F.col("ejecuciones") > 0, "sin_terminar").otherwise("sin_ejecutar"))
+    return every.select("fecha", "archivos", "ejecuciones", "filas_resumen", state.alias("situacion"))

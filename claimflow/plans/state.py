@@ -109,3 +109,55 @@ def pending_claims_aging(spark: SparkSession, root: str) -> DataFrame:
     tramo = F.when(dias <= 7, F.lit("0-7")).when(dias <= 30, F.lit("8-30")).otherwise(F.lit("31+"))
     return state.groupBy(tramo.alias("tramo")).agg(
         F.count(F.lit(1)).alias("siniestros"), F.sum("monto_reclamado").alias("monto_total"))
+
+
+def repeated_losses(spark: SparkSession, root: str) -> DataFrame:
+    """Losses claimed under several claim ids: same policy, date and type (but for case and outer spaces)."""
+    claims = _claim_state(spark, root).withColumn("tipo", F.upper(F.trim("tipo_siniestro")))
+    loss = ["poliza_id", "fecha_siniestro", "tipo"]
+    return claims.dropna(subset=loss).groupBy(loss).agg(
+        F.count(F.lit(1)).alias("siniestros"), F.count_if(F.col("estado") == "APROBADO").alias("aprobados"),
+        F.sum("monto_reclamado").alias("monto_total"), F.array_sort(F.collect_list("siniestro_id")).alias("ids"),
+    ).where("siniestros > 1")
+
+
+def claims_development_triangle(spark: SparkSession, root: str) -> DataFrame:
+    """Claims by month of loss and months until first reported, with running totals per month of loss."""
+    claims = _claim_state(spark, root).where(F.col("fecha_siniestro").isNotNull())
+    month = F.trunc("fecha_siniestro", "month")
+    lag = F.months_between(F.trunc("primera", "month"), month).cast("int")
+    cells = claims.groupBy(month.alias("mes_siniestro"), lag.alias("desarrollo")).agg(
+        F.count(F.lit(1)).alias("siniestros"), F.sum("monto_reclamado").alias("monto_total"))
+    so_far = Window.partitionBy("mes_siniestro").orderBy("desarrollo")
+    return cells.withColumns({"siniestros_acum": F.sum("siniestros").over(so_far),
+                              "monto_acum": F.sum("monto_total").over(so_far)})
+
+
+def claim_frequency_by_product(spark: SparkSession, root: str) -> DataFrame:
+    """First reported claims per thousand current policies, per month and product.
+
+    A policy's values at the end of a month hold until the next month that sends it, so each policy has one row
+    per month that names it, and months in between are only counted.
+    """
+    pol, cla, dates = accepted_rows(spark, root)
+    month = F.trunc("fecha_proceso", "month")
+    monthly = (pol.where(F.col("poliza_id").isNotNull()).groupBy("poliza_id", month.alias("desde"))
+               .agg(F.max(F.struct("fecha_proceso", *ST.POLICY_VALUES))["producto"].alias("producto")))
+    until = F.lead("desde").over(Window.partitionBy("poliza_id").orderBy("desde"))
+    spans = monthly.withColumn("hasta", until).where(F.col("producto").isNotNull())
+    # Changes per product and month: a few rows, added up over the months with accepted dates.
+    changes = spans.select("producto", F.explode(F.array(
+        F.struct(F.col("desde").alias("mes"), F.lit(1).alias("n")),
+        F.struct(F.col("hasta").alias("mes"), F.lit(-1).alias("n")))).alias("c")).where("c.mes is not null").groupBy(
+        "producto", "c.mes").agg(F.sum("c.n").alias("n"))
+    months = F.array(*[F.lit(r[0]) for r in dates.select(month).distinct().collect()]).cast("array<date>")
+    current = changes.select("producto", "n", F.explode(F.filter(months, lambda m: m >= F.col("mes"))).alias("mes")).groupBy(
+        "mes", "producto").agg(F.sum("n").alias("polizas")).where("polizas > 0")
+    # Claims are counted per policy and month first, so a fleet policy is one row a month.
+    claims = (ST.latest_per_key(cla, "siniestro_id", ST.CLAIM_VALUES).where(F.col("poliza_id").isNotNull())
+              .groupBy("poliza_id", F.trunc("primera", "month").alias("mes")).agg(F.count(F.lit(1)).alias("n")))
+    held = (F.col("mes") >= F.col("desde")) & (F.col("hasta").isNull() | (F.col("mes") < F.col("hasta")))
+    reported = claims.join(spans, "poliza_id").where(held).groupBy("mes", "producto").agg(F.sum("n").alias("siniestros"))
+    return current.join(reported, ["mes", "producto"], "left").select(
+        "mes", "producto", "polizas", F.coalesce("siniestros", F.lit(0)).alias("siniestros"),
+        (F.lit(1000.0) * F.coalesce("siniestros", F.lit(0)) / F.col("polizas")).alias("frecuencia"))

@@ -189,3 +189,82 @@ SELECT *, CASE WHEN fecha_anterior IS NOT NULL THEN 'previa' WHEN fecha_siguient
               ELSE 'nunca' END AS situacion
 FROM found
 """
+
+REPEATED_LOSSES_SQL = TYPED + """
+SELECT poliza_id, fecha_siniestro, upper(trim(tipo_siniestro, ' ')) AS tipo, count(*) AS siniestros,
+  count(*) FILTER (estado = 'APROBADO') AS aprobados, sum(monto_reclamado) AS monto_total,
+  list(siniestro_id ORDER BY siniestro_id) AS ids
+FROM cstate WHERE poliza_id IS NOT NULL AND fecha_siniestro IS NOT NULL AND tipo_siniestro IS NOT NULL
+GROUP BY ALL HAVING count(*) > 1
+"""
+
+CLAIMS_DEVELOPMENT_SQL = TYPED + """
+, aged AS (
+  SELECT CAST(date_trunc('month', fecha_siniestro) AS DATE) AS mes_siniestro, monto_reclamado,
+    CAST(date_diff('month', fecha_siniestro, primera) AS INT) AS desarrollo
+  FROM cstate WHERE fecha_siniestro IS NOT NULL
+)
+SELECT c.mes_siniestro, c.desarrollo, count(*) FILTER (a.desarrollo = c.desarrollo) AS siniestros,
+  sum(a.monto_reclamado) FILTER (a.desarrollo = c.desarrollo) AS monto_total,
+  count(*) AS siniestros_acum, sum(a.monto_reclamado) AS monto_acum
+FROM (SELECT DISTINCT mes_siniestro, desarrollo FROM aged) c
+JOIN aged a ON a.mes_siniestro = c.mes_siniestro AND a.desarrollo <= c.desarrollo
+GROUP BY c.mes_siniestro, c.desarrollo
+"""
+
+CLAIM_FREQUENCY_SQL = TYPED + """
+, months AS (
+  SELECT DISTINCT CAST(date_trunc('month', fecha_proceso) AS DATE) AS mes FROM accepted
+), current_rows AS (
+  SELECT m.mes, p.poliza_id, p.producto,
+    row_number() OVER (PARTITION BY m.mes, p.poliza_id ORDER BY p.fecha_proceso DESC) AS rn
+  FROM months m JOIN pdaily p ON date_trunc('month', p.fecha_proceso) <= m.mes
+), current_policies AS (
+  SELECT mes, poliza_id, producto FROM current_rows WHERE rn = 1 AND producto IS NOT NULL
+)
+SELECT p.mes, p.producto, count(DISTINCT p.poliza_id) AS polizas, count(c.siniestro_id) AS siniestros,
+  1000.0 * count(c.siniestro_id) / count(DISTINCT p.poliza_id) AS frecuencia
+FROM current_policies p
+LEFT JOIN cstate c ON c.poliza_id = p.poliza_id AND date_trunc('month', c.primera) = p.mes
+GROUP BY p.mes, p.producto
+"""
+
+
+def _merged(table: str, daily: str, key: str, values: str) -> str:
+    return f"""
+  SELECT a.fecha_proceso, '{table}' AS tabla, count({key}) FILTER (antes IS NULL) AS altas,
+    count({key}) FILTER (antes IS NOT NULL AND antes IS DISTINCT FROM ahora) AS cambios,
+    count({key}) FILTER (antes IS NOT NULL AND antes IS NOT DISTINCT FROM ahora) AS iguales
+  FROM accepted a LEFT JOIN (
+    SELECT fecha_proceso, {key}, row({values}) AS ahora,
+      lag(row({values})) OVER (PARTITION BY {key} ORDER BY fecha_proceso) AS antes
+    FROM {daily}) d ON d.fecha_proceso = a.fecha_proceso
+  GROUP BY a.fecha_proceso"""
+
+
+MERGED_BATCHES_SQL = TYPED + f"""
+, merges AS ({_merged('polizas', 'pdaily', 'poliza_id',
+    'estado, prima_mensual, suma_asegurada, cliente_id, producto, fecha_inicio, region, canal')}
+  UNION ALL {_merged('siniestros', 'cdaily', 'siniestro_id',
+    'estado, monto_reclamado, poliza_id, fecha_siniestro, tipo_siniestro')}
+)
+SELECT *, CAST(sum(altas) OVER (PARTITION BY tabla ORDER BY fecha_proceso) AS BIGINT) AS total FROM merges
+"""
+
+WAREHOUSE_RECONCILIATION_SQL = f"""
+WITH dated AS (SELECT {batch('ruta')} AS fecha FROM archivos), every AS (
+  SELECT fecha FROM dated UNION SELECT fecha_proceso FROM auditoria_historica UNION SELECT fecha_carga FROM resumen_historico
+), counted AS (
+  SELECT e.fecha, (SELECT count(*) FROM dated d WHERE d.fecha = e.fecha) AS archivos,
+    (SELECT count(DISTINCT proceso_id) FROM auditoria_historica a WHERE a.fecha_proceso = e.fecha) AS ejecuciones,
+    (SELECT count(*) FROM resumen_historico r WHERE r.fecha_carga = e.fecha) AS filas_resumen,
+    (SELECT count(*) FROM auditoria_historica a WHERE a.fecha_proceso = e.fecha AND estado_final = 'VALIDO') AS validos,
+    (SELECT count(*) FROM auditoria_historica a WHERE a.fecha_proceso = e.fecha AND estado_final = 'CORRUPTO') AS corruptos
+  FROM every e
+)
+SELECT fecha, archivos, ejecuciones, filas_resumen, CASE
+  WHEN validos > 0 AND filas_resumen > 0 THEN 'correcto' WHEN validos > 0 THEN 'falta_resumen'
+  WHEN filas_resumen > 0 THEN 'resumen_sin_aceptar' WHEN corruptos > 0 THEN 'correcto'
+  WHEN ejecuciones > 0 THEN 'sin_terminar' ELSE 'sin_ejecutar' END AS situacion
+FROM counted
+"""

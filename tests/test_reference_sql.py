@@ -2,7 +2,7 @@
 
 import pytest
 
-from claimflow.plans import flow, quality, reports, state, summary
+from claimflow.plans import flow, merge, quality, reports, state, summary
 from claimflow.plans import flow_sql, quality_sql, state_sql, summary_sql
 from tests.compare import compare, duck
 
@@ -61,6 +61,11 @@ CASES = {
     "reporting_lag_by_type": (reports.reporting_lag_by_type, state_sql.REPORTING_LAG_BY_TYPE_SQL),
     "policy_conflicts": (reports.policy_conflicts, state_sql.POLICY_CONFLICTS_SQL),
     "claims_before_policy_start": (reports.claims_before_policy_start, state_sql.CLAIMS_BEFORE_POLICY_START_SQL),
+    "repeated_losses": (state.repeated_losses, state_sql.REPEATED_LOSSES_SQL),
+    "claims_development_triangle": (state.claims_development_triangle, state_sql.CLAIMS_DEVELOPMENT_SQL),
+    "claim_frequency_by_product": (state.claim_frequency_by_product, state_sql.CLAIM_FREQUENCY_SQL),
+    "merge_daily_batches": (merge.merge_daily_batches, state_sql.MERGED_BATCHES_SQL),
+    "warehouse_reconciliation": (reports.warehouse_reconciliation, state_sql.WAREHOUSE_RECONCILIATION_SQL),
     "orphan_resolution": (reports.orphan_resolution, state_sql.ORPHAN_RESOLUTION_SQL),
 }
 
