@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimflow.functions import blank_to_null, is_blank, iso_date
@@ -12,16 +12,20 @@ def orphan_resolution(orphans: DataFrame, policies: DataFrame) -> DataFrame:
     """For each orphan claim, the nearest earlier and later dates its policy was sent.
 
     ``orphans``: (fecha_proceso, siniestro_id, poliza_id) rows; ``policies``: raw policy
-    rows with fecha_proceso. Only the distinct (policy, date) pairs are joined, so a policy
-    re-sent on many rows adds one row per date.
+    rows with fecha_proceso. Dates sent and dates asked for are put in order per policy, one
+    row for each date, so a policy sent every day costs no pairs of dates.
     """
     sent = policies.where(~is_blank("poliza_id")).select(
-        "poliza_id", F.col("fecha_proceso").alias("_enviada")).distinct()
-    asked = orphans.where(~is_blank("poliza_id")).select("fecha_proceso", "poliza_id").distinct()
-    found = asked.join(sent, "poliza_id").groupBy("fecha_proceso", "poliza_id").agg(
-        F.max(F.when(F.col("_enviada") < F.col("fecha_proceso"), F.col("_enviada"))).alias("fecha_anterior"),
-        F.min(F.when(F.col("_enviada") > F.col("fecha_proceso"), F.col("_enviada"))).alias("fecha_siguiente"),
-    )
+        "poliza_id", "fecha_proceso", F.col("fecha_proceso").alias("_enviada"), F.lit(False).alias("_pedida"))
+    asked = orphans.where(~is_blank("poliza_id")).select(
+        "poliza_id", "fecha_proceso", F.lit(None).cast("date").alias("_enviada"), F.lit(True).alias("_pedida"))
+    dates = sent.unionAll(asked).groupBy("poliza_id", "fecha_proceso").agg(
+        F.max("_enviada").alias("_enviada"), F.max("_pedida").alias("_pedida"))
+    policy, others = Window.partitionBy("poliza_id"), (Window.unboundedPreceding, -1)
+    found = dates.withColumns({
+        "fecha_anterior": F.max("_enviada").over(policy.orderBy("fecha_proceso").rowsBetween(*others)),
+        "fecha_siguiente": F.min("_enviada").over(policy.orderBy(F.desc("fecha_proceso")).rowsBetween(*others)),
+    }).where("_pedida").drop("_enviada", "_pedida")
     rows = orphans.where(~is_blank("poliza_id")).select("fecha_proceso", "siniestro_id", "poliza_id")
     out = rows.join(found, ["fecha_proceso", "poliza_id"], "left")
     situacion = (F.when(F.col("fecha_anterior").isNotNull(), F.lit("previa"))
@@ -64,14 +68,18 @@ def reporting_lag(typed_claims: DataFrame) -> DataFrame:
 
 
 def policy_conflicts(policies: DataFrame) -> DataFrame:
-    """Policies with several distinct products or clients across rows and batches."""
+    """Policies with several distinct products or clients across rows and batches.
+
+    The few distinct values of a policy are gathered in one pass; counting three columns
+    separately would shuffle every row three times.
+    """
     rows = policies.where(~is_blank("poliza_id")).select(
         "poliza_id", "fecha_proceso",
         blank_to_null("producto").alias("producto"), blank_to_null("cliente_id").alias("cliente_id"))
     agg = rows.groupBy("poliza_id").agg(
-        F.count_distinct("producto").alias("productos"),
-        F.count_distinct("cliente_id").alias("clientes"),
-        F.count_distinct("fecha_proceso").alias("fechas"))
+        F.size(F.collect_set("producto")).cast("long").alias("productos"),
+        F.size(F.collect_set("cliente_id")).cast("long").alias("clientes"),
+        F.size(F.collect_set("fecha_proceso")).cast("long").alias("fechas"))
     return agg.where((F.col("productos") > 1) | (F.col("clientes") > 1))
 
 
