@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from claimflow import contracts as C
 from claimflow.functions import batch_date
 from claimflow.operators import ingest as I
 from claimflow.operators import synth as G
-from claimflow.session import fresh_dir
+from claimflow.session import fresh_dir, materialize
 from claimflow.sources import csvfiles
 from claimflow.sources.tables import raw_claims, raw_policies
 
@@ -76,32 +78,47 @@ def generate_batch_files(spark: SparkSession, root: str, output: str | None = No
 
 
 def batch_csv_export(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    """Write the ingested batches back as CSV, one folder per table and batch date.
+    """Write the ingested batches back as CSV, at ``salida/fecha_proceso=YYYY-MM-DD/<tabla>.csv``.
 
     Files hold the contract columns in contract order (``canal`` after ``region``), null as
     an empty field and dates as YYYY-MM-DD; reading them back as text and retyping gives
-    the same rows. A batch date with rows in only one table gets a header-only file for the
-    other. Only the dates written are replaced.
+    the same rows. Each is a folder of headed parts, so many tasks write a large day. A batch
+    date with rows in only one table gets a header-only file for the other. Only the dates
+    written are replaced.
     """
     output = output or fresh_dir(spark, "salida")
     typed = {C.POLICY_TABLE: I.typed_policies(raw_policies(spark, root)),
              C.CLAIM_TABLE: I.typed_claims(raw_claims(spark, root))}
-    dates = typed[C.POLICY_TABLE].select("fecha_proceso").union(
-        typed[C.CLAIM_TABLE].select("fecha_proceso")).distinct()
-    parts = []
+    counts = materialize(reduce(DataFrame.unionByName, [
+        rows.groupBy("fecha_proceso").agg(F.count(F.lit(1)).alias("filas")).select(
+            "fecha_proceso", F.lit(table).alias("tabla"), "filas") for table, rows in typed.items()]))
+    # Pairs of batch date and table: bounded by the calendar.
+    filled = {(r.fecha_proceso, r.tabla) for r in counts.collect()}
     for table, rows in typed.items():
-        cols = C.DATA_COLUMNS[table]
-        target = f"{output}/salida/{table}"
-        csvfiles.write_csv(rows.select(*cols, "fecha_proceso"), target,
-                           partition_by=["fecha_proceso"], dynamic=True)
-        # Dates without rows of this table: one small list, bounded by the calendar.
-        for (day,) in dates.join(rows.select("fecha_proceso").distinct(), "fecha_proceso",
-                                 "left_anti").collect():
-            empty = spark.createDataFrame([], rows.select(*cols).schema)
-            csvfiles.write_csv(empty, f"{target}/fecha_proceso={day.isoformat()}")
-        counts = rows.groupBy("fecha_proceso").agg(F.count(F.lit(1)).alias("filas"))
-        parts.append(counts.select(
-            "fecha_proceso", F.lit(table).alias("tabla"),
-            F.concat(F.lit(f"salida/{table}/fecha_proceso="), F.date_format("fecha_proceso", "yyyy-MM-dd"))
-            .alias("ruta"), "filas"))
-    return parts[0].unionByName(parts[1])
+        days = {day: (day, table) in filled for day, _ in filled}
+        _export_days(rows.select(*C.DATA_COLUMNS[table], "fecha_proceso"), days, f"{output}/salida", f"{table}.csv")
+    return counts.select("fecha_proceso", "tabla", F.concat(
+        F.lit("salida/fecha_proceso="), F.date_format("fecha_proceso", "yyyy-MM-dd"), F.lit("/"), "tabla", F.lit(".csv"),
+    ).alias("ruta"), "filas")
+
+
+def _export_days(rows: DataFrame, days: dict[dt.date, bool], output: str, name: str) -> None:
+    """Write all days in one job, then move each to its place; ``days`` tells which of them have rows.
+
+    A day that an earlier export has written is written again in its place instead.
+    """
+    spark = rows.sparkSession
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(output).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    staged = f"{output}/_{name}-{uuid.uuid4().hex}"
+    csvfiles.write_csv(rows, staged, partition_by=["fecha_proceso"])
+    for day, has_rows in days.items():
+        folder = f"fecha_proceso={day.isoformat()}"
+        target = path(f"{output}/{folder}/{name}")
+        if has_rows and not fs.exists(target):
+            fs.mkdirs(target.getParent())
+            fs.rename(path(f"{staged}/{folder}"), target)
+        else:
+            only = rows.where(F.col("fecha_proceso") == day) if has_rows else spark.createDataFrame([], rows.schema)
+            csvfiles.write_csv(only.drop("fecha_proceso"), f"{output}/{folder}/{name}")
+    fs.delete(path(staged), True)
