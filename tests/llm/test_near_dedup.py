@@ -1,6 +1,9 @@
 import random
 import re
 
+import numpy as np
+
+from claimflow.llm import near_dedup
 from claimflow.llm.components import connected
 from claimflow.llm.near_dedup import drop_near_duplicates, least_matches, near_duplicates
 
@@ -39,6 +42,35 @@ def test_classes_match_comparing_all_pairs(documents):
     assert kept.count() == len(set(group.values())) + 1
 
 
+def test_large_family_of_edited_copies_is_one_class_with_all_links(documents, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_TEXTS", 60)
+    draw = random.Random(2)
+    base, rows = [f"w{i}" for i in range(300)], []
+    for i in range(200):
+        copy = list(base)
+        for k in draw.sample(range(300), 4):
+            copy[k] = f"x{draw.randrange(10**6)}"
+        rows.append((i, " ".join(copy)))
+    sets = {i: grams(t) for i, t in rows}
+    links = {a: sum(a != b and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]) for b in sets) for a in sets}
+    group = {a: a for a in sets}
+    for a in sets:
+        for b in sets:
+            if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+                old, new = max(group[a], group[b]), min(group[a], group[b])
+                group = {i: new if g == old else g for i, g in group.items()}
+    found = near_duplicates(documents(*rows)).collect()
+    assert {r.doc_id: (r.class_id, r.n_links) for r in found} == {i: (group[i], links[i]) for i in sets}
+    assert list(group.values()).count(0) > 150
+
+
+def test_common_grams_match_set_intersections():
+    draw = random.Random(4)
+    sets = [draw.sample(range(60), draw.randint(1, 40)) + draw.sample(range(100, 3000), 50) for _ in range(70)]
+    common = near_dedup.common_grams(np.array(sum(sets, [])), np.array([len(s) for s in sets]))
+    assert all(common[a, b] == len({*sets[a]} & {*sets[b]}) for a in range(70) for b in range(70) if a != b)
+
+
 def test_pruning_spares_pairs_at_the_threshold():
     bounds = least_matches(0.8, 160)
     assert bounds == sorted(bounds) and all(b < 0.8 * 16 * (k + 1) for k, b in enumerate(bounds)) and bounds[-1] > 90
