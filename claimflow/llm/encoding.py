@@ -24,7 +24,8 @@ class WordEncoder:
     """Encodes whole texts; each distinct word goes through the tokenizer once.
 
     The tokenizers meant here never join a word with the white space after it into one token, so a
-    text's ids are those of its words, each with the white space before it. ``most_words`` bounds
+    text's ids are those of its words, each with the white space before it. Texts that hold one of the tokenizer's
+    added tokens go through it whole, as such a token can touch what stands around it. ``most_words`` bounds
     the memory; when it is reached, the encoder forgets its words and starts again.
     """
 
@@ -33,7 +34,7 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.mark = self.tokenizer.encode(_MARK, add_special_tokens=False).ids
         self.after_space: dict[str, bytes] = {}
         self.as_written: dict[str, bytes] = {}
@@ -83,8 +84,10 @@ class WordEncoder:
             self.after_space, self.as_written = {}, {}
         even: list[list[str]] = []    # words after the first; each follows a space or holds its line feed
         uneven: list[list[str]] = []  # first words, and texts in units of white space and word
-        for text in texts:
-            if not text:
+        whole = [i for i, text in enumerate(texts) if text and any(token in text for token in self.added)]
+        apart = set(whole)
+        for i, text in enumerate(texts):
+            if not text or i in apart:
                 even.append([])
                 uneven.append([])
                 continue
@@ -102,7 +105,10 @@ class WordEncoder:
         self._learn_spaced(even)
         self._learn(self.as_written, uneven, self._bytes)
         spaced, written = self.after_space.__getitem__, self.as_written.__getitem__
-        return [b"".join(chain(map(written, first), map(spaced, rest))) for first, rest in zip(uneven, even)]
+        encoded = [b"".join(chain(map(written, first), map(spaced, rest))) for first, rest in zip(uneven, even)]
+        for i, ids in zip(whole, self._bytes([texts[i] for i in whole])):
+            encoded[i] = ids
+        return encoded
 
 
 def encoder(path: str) -> WordEncoder:

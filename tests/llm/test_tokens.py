@@ -3,9 +3,9 @@ import zlib
 
 import numpy as np
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer, models, pre_tokenizers, trainers
 
-from claimflow.llm.encoding import tokenizer_file
+from claimflow.llm.encoding import WordEncoder, tokenizer_file
 from claimflow.llm.packing import pack, plan_sequences
 from claimflow.llm.wavelet import WaveletMatrix, read_token_shards, write_token_shards
 
@@ -15,10 +15,24 @@ TEXTS = ["Hello, world's  end\n\n x", None, "", "  ", "it's\t  tab é é ÉC
 
 def ids(name, text, end):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    tokenizer.encode_special_tokens = True
     return np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, end], "<u4")
 
 
+def test_added_tokens_are_encoded_as_the_tokenizer_does(scratch):
+    tokenizer = Tokenizer(models.BPE())
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    tokenizer.train_from_iterator(["one two end of text"] * 3, trainers.BpeTrainer(
+        special_tokens=["<|endoftext|>", AddedToken("<mask>", lstrip=True, special=True)],
+        initial_alphabet=pre_tokenizers.ByteLevel.alphabet(), show_progress=False))
+    tokenizer.add_tokens(["two words"])
+    tokenizer.save(f"{scratch}/tokenizer.json")
+    texts = ["one<|endoftext|>two", "one two<|endoftext|>", "a <|endoftext|>, b", "one  <mask> two", "the two words.", *TEXTS]
+    plain = Tokenizer.from_file(f"{scratch}/tokenizer.json")
+    assert plain.token_to_id("<|endoftext|>") in plain.encode(texts[0]).ids
+    got = [np.frombuffer(x, "<u4").tolist() for x in WordEncoder(f"{scratch}/tokenizer.json").encode(texts)]
+    assert got == [plain.encode(text or "", add_special_tokens=False).ids for text in texts]
+
+
 def test_token_files_give_back_every_document_in_order(documents, spark, scratch):
     docs = documents(*[(7 * i % 12, t) for i, t in enumerate(TEXTS)])
     path = f"{scratch}/shards"
