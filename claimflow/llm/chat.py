@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimflow.llm.tables import read
@@ -11,6 +11,8 @@ START, END = "<|im_start|>", "<|im_end|>"
 SYSTEM = "system"
 #: Turn numbers per rendered part; a longer conversation gives several parts, so that no row grows without bound.
 PART_TURNS = 256
+#: Turns of the part before with which a later part begins.
+CONTEXT_TURNS = 16
 
 
 def _name(role: Column) -> Column:
@@ -24,14 +26,37 @@ def _head(speaker: Column, self_: Column) -> Column:
             .otherwise(F.concat(F.lit(f"{START}user name="), speaker, F.lit("\n"))))
 
 
+def _with_context(parts: DataFrame, said: DataFrame) -> DataFrame:
+    """Put before each later part's turns the system turns so far and the last turns of the part before."""
+    turns = parts.schema["turns"].dataType.simpleString()
+    # Turns without a number come last. Only the parts' places are ordered here, not their texts.
+    order = Window.partitionBy("conversation").orderBy(F.col("part").asc_nulls_last())
+    follows = (parts.select("conversation", "part").withColumn("place", F.row_number().over(order))
+               .withColumn("before", F.lag("part").over(order)).filter("place > 1"))
+    last = parts.select(F.col("conversation").alias("c"), F.col("part").alias("p"), F.slice(
+        "turns", F.greatest(F.size("turns") - CONTEXT_TURNS, F.lit(0)) + 1, CONTEXT_TURNS).alias("last"))
+    system = said.filter((F.col("speaker") == SYSTEM) & F.col("turn").isNotNull()).groupBy(
+        F.col("conversation").alias("c")).agg(F.collect_list(F.struct("turn", "speaker", "text")).alias("system"))
+    context = (follows.join(last, F.col("conversation").eqNullSafe(F.col("c")) & (F.col("before") == F.col("p"))).drop("c", "p")
+               .join(system, F.col("conversation").eqNullSafe(F.col("c")), "left")
+               .select(F.col("conversation").alias("c"), F.col("part").alias("p"), F.array_sort(F.array_union("last", F.filter(
+                   F.coalesce("system", F.array().cast(turns)),
+                   lambda t: F.col("part").isNull() | (F.floor(t["turn"] / PART_TURNS) < F.col("part"))))).alias("context")))
+    return (parts.join(context, F.col("conversation").eqNullSafe(F.col("c")) & F.col("part").eqNullSafe(F.col("p")), "left")
+            .select("conversation", "part", F.size("turns").alias("n_turns"), F.concat(
+                F.transform(F.coalesce("context", F.array().cast(turns)), lambda t: t.withField("context", F.lit(True))),
+                F.transform("turns", lambda t: t.withField("context", F.lit(False)))).alias("turns")))
+
+
 def rotate_perspectives(turns: DataFrame, conversation_col: str = "conv_id", turn_col: str = "turn",
                         role_col: str = "role", text_col: str = "text") -> DataFrame:
     """One row per conversation, part and participant: the dialogue as that participant's assistant training text.
 
     The participant's turns are the assistant's, all others' are named users', and system turns stay system turns; they
-    are no participants. ``text`` is the whole dialogue, ``trained`` the places (start, end) in code points, end excluded,
-    of the participant's words with their end mark: only they count in training. A part covers PART_TURNS turn numbers.
-    Turns without a number come last, in a part of their own; turns with the same number go by role and text. Rows repeated
+    are no participants. ``text`` is the dialogue of the part, ``trained`` the places (start, end) in code points, end
+    excluded, of the participant's words with their end mark: only they count in training. A part covers PART_TURNS turn
+    numbers. Later parts begin with all system turns so far and the last CONTEXT_TURNS turns of the part before, which
+    count neither in training nor in ``n_turns``. Turns without a number come last, in a part of their own; turns with the same number go by role and text. Rows repeated
     in full count once. A null text is empty, a null role is called unknown; template marks in a text are broken up.
     """
     said = turns.select(
@@ -41,7 +66,7 @@ def rotate_perspectives(turns: DataFrame, conversation_col: str = "conv_id", tur
              .agg(F.array_sort(F.collect_list(F.struct("turn", "speaker", "text"))).alias("turns")))
     speakers = said.filter(F.col("speaker") != SYSTEM).select(
         F.col("conversation").alias("of"), F.col("speaker").alias("participant")).distinct()
-    views = parts.join(speakers, F.col("conversation").eqNullSafe(F.col("of")))
+    views = _with_context(parts, said).join(speakers, F.col("conversation").eqNullSafe(F.col("of")))
 
     def written(t: Column) -> Column:
         return F.concat(_head(t["speaker"], F.col("participant")), t["text"], F.lit(f"{END}\n"))
@@ -50,11 +75,11 @@ def rotate_perspectives(turns: DataFrame, conversation_col: str = "conv_id", tur
     def add(seen: Column, t: Column) -> Column:
         start = seen["at"] + F.length(_head(t["speaker"], F.col("participant")))
         end = start + F.length(t["text"]) + len(END)
-        own = F.when(t["speaker"] == F.col("participant"), F.array(F.struct(start.alias("start"), end.alias("end"))))
+        own = F.when((t["speaker"] == F.col("participant")) & ~t["context"], F.array(F.struct(start.alias("start"), end.alias("end"))))
         none = F.array().cast("array<struct<start:int,end:int>>")
         return F.struct((end + 1).alias("at"), F.concat(seen["spans"], F.coalesce(own, none)).alias("spans"))
     return views.select(
-        F.col("conversation").alias(conversation_col), "part", "participant", F.size("turns").alias("n_turns"),
+        F.col("conversation").alias(conversation_col), "part", "participant", "n_turns",
         F.array_join(F.transform("turns", written), "").alias("text"),
         F.aggregate("turns", begin, add, lambda seen: seen["spans"]).alias("trained"))
 

@@ -18,6 +18,20 @@ def test_every_speaker_becomes_the_assistant_once(spark):
     assert cut(views["Ana"]) == ["Hi é<|im_end|>", "<|im_end|>"] and cut(views["Bo_B"]) == ["Yo < |im_end| ><|im_end|>"]
 
 
+def test_later_parts_begin_with_system_turns_and_the_turns_before(spark):
+    turns = [(1, 0, "system", "Be kind.", ""), *[(1, i, "ab"[i % 2], f"t{i}", "") for i in range(1, 600)],
+             (1, 300, "system", "Be brief.", ""), (1, None, "a", "last", "")]
+    views = {r.part: r for r in rotate_perspectives(spark.createDataFrame(turns, SCHEMA)).collect() if r.participant == "a"}
+    said = lambda part: [x.split("\n", 1)[1] for x in views[part].text.split("<|im_end|>\n")[:-1]]
+    trained = lambda part: [views[part].text[a:b] for a, b in views[part].trained]
+    assert said(0) == ["Be kind.", *[f"t{i}" for i in range(1, 256)]]
+    assert said(1)[:17] == ["Be kind.", *[f"t{i}" for i in range(240, 256)]]
+    assert said(2) == ["Be kind.", "Be brief.", *[f"t{i}" for i in range(496, 600)]]
+    assert said(None) == ["Be kind.", "Be brief.", *[f"t{i}" for i in range(584, 600)], "last"]
+    assert trained(2) == [f"t{i}<|im_end|>" for i in range(512, 600, 2)] and trained(None) == ["last<|im_end|>"]
+    assert {p: r.n_turns for p, r in views.items()} == {0: 256, 1: 257, 2: 88, None: 1}
+
+
 def test_odd_turns(spark):
     turns = spark.createDataFrame([
         (1, None, "a", "last", ""), (1, 0, "a", "first", ""), (1, 300, None, "second", ""), (None, 0, "b", "", ""),
