@@ -1,7 +1,7 @@
 """Find personal data by weak supervision, with built-in functions only.
 
 Four kinds are defined by fixed patterns and are always reported. Credentials have no fixed form:
-any long opaque string can be one. Labelers (a pattern, a gazetteer of the words before, and the
+any long opaque string can be one, and any string that is assigned to a word like password. Labelers (a pattern, a gazetteer of the words before, and the
 context) vote on each such string; expectation-maximisation estimates from their agreement alone how
 reliable each is, and the resulting soft labels train the classifier that decides.
 """
@@ -31,6 +31,10 @@ IP_PARTS = r"^0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(\.0*(25[0-5]|2[0-4][0-9]|1?[
 OPAQUE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_-]{16,}+={0,2}+"
 CREDENTIAL_WORDS = ("password", "passwd", "pwd", "secret", "token", "api_key", "apikey", "access_key",
                     "auth", "bearer", "credential", "private_key")
+#: What is assigned to a credential word: up to the closing quote, or else without the punctuation after it. The short
+#: look-behind comes first, as it rules out most places at little cost.
+ASSIGNED = (r"(?<=[=:\s\"'])(?<=[=:]\s?[\"']?)(?i:(?<=(?:" + "|".join(CREDENTIAL_WORDS) + r")[\"']?\s?[=:]\s?[\"']?))"
+            r"(?:(?<=[\"'])[^\s\"']{4,}+(?=[\"'])|[^\s\"',;]{3,}[^\s\"',;.:!?)\]}>])")
 CONTEXT_CHARS = 24
 
 
@@ -104,7 +108,7 @@ def _candidates(text: Column) -> Column:
         return F.struct(s["start"], s["end"],
                         *[f(s["value"], before).cast("int").alias(n) for n, f in LABELERS.items()],
                         *[f(s["value"], before).cast("int").alias(n) for n, f in FEATURES.items()])
-    return F.transform(_matches(text, OPAQUE), described)
+    return F.transform(_matches(text, f"{ASSIGNED}|{OPAQUE}"), described)
 
 
 def estimate_reliability(patterns: Sequence[Row | dict], rounds: int = 50) -> tuple[float, dict, dict]:

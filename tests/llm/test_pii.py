@@ -46,5 +46,16 @@ def test_credentials_are_found_and_other_long_strings_left_alone(documents):
     assert not any(found[100 + i] for i in range(40))
 
 
+def test_short_passwords_are_found_where_they_are_assigned(documents):
+    hex_ = "0123456789abcdef0123456789abcd"
+    rows = [(i, f'words and token = "{hex_}{i:02d}" more') for i in range(40)]
+    rows += [(100 + i, f"see chapter-{i:02d}-of-the-long-manual today") for i in range(40)]
+    texts = {200: ('password = "Tr0ub4dor&3"', "Tr0ub4dor&3"), 201: ("use pwd: hunter2hunter2.", "hunter2hunter2"),
+             202: ("PASSWD='a,b;c!' x", "a,b;c!"), 203: ("the password Tr0ub4dor&3", None), 204: ("chapter: hunter2", None)}
+    found = {r.doc_id: r.spans for r in find_personal_data(documents(*rows, *[(i, t) for i, (t, _) in texts.items()])).collect()}
+    for i, (text, value) in texts.items():
+        assert [text[s.start:s.end] for s in found[i]] == ([value] if value else [])
+
+
 def test_empty_table(documents):
     assert find_personal_data(documents((1, "a")).filter("false")).count() == 0
