@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimflow.llm.encoding import encoder, tokenizer_file
+from claimflow.llm.encoding import encoder, slices, tokenizer_file
 from claimflow.llm.tables import read, running_total, stored, uniform
 
 CAPACITY = 1024
@@ -145,17 +145,14 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, id_col: str = "do
     rows = docs.select(F.col(id_col).alias(id_col), F.col(text_col).alias("_text"))
     kind = dict(rows.dtypes)[id_col]
     schema = f"`{id_col}` {kind}, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids
-    end = end_id.to_bytes(4, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens_of = encoder(tokenizer)
-        encode, short = tokens_of.encode, tokens_of.tokenizer.get_vocab_size() <= 1 << 16
+        short = tokens_of.tokenizer.get_vocab_size() <= 1 << 16
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
+            for part in slices(batch, 1):
                 at_row, piece, start, length, crc, ids = [], [], [], [], [], []
-                for i, tokens in enumerate(encode(part.column(1).to_pylist())):
-                    tokens += end
+                for i, tokens in enumerate(tokens_of.encode_closed(part.column(1), end_id)):
                     n = len(tokens) // 4
                     cuts = [0, *range((n - 1) % capacity + 1, n + 1, capacity)]
                     for k, (a, b) in enumerate(zip(cuts, cuts[1:])):

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimflow.llm.encoding import encoder, tokenizer_file
+from claimflow.llm.encoding import encoder, slices, tokenizer_file
 from claimflow.llm.tables import read
 from claimflow.session import fresh_dir
 
@@ -112,20 +112,21 @@ class WaveletMatrix:
 
 
 def write_token_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_col: str = "doc_id",
-                       text_col: str = "text", shard_tokens: int = 1 << 20, bits: int = 16) -> None:
+                       text_col: str = "text", shard_tokens: int = 1 << 20) -> None:
     """Encode documents in ascending id order into shards of about ``shard_tokens`` ids under ``path``.
 
     ``end_id`` closes each document; a null text is empty. Null ids come first. A document is never split
-    over shards. ``bits`` must hold the tokenizer's largest id.
+    over shards. A shard has as many bit-planes as the largest id of the tokenizer, or ``end_id``, needs. Ids that
+    aren't whole numbers must be numbered first: ``id_col`` is read as a long.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     ordered = rows.repartitionByRange("id").sortWithinPartitions("id", "text")
-    end = end_id.to_bytes(4, "little")
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        part, encode = TaskContext.get().partitionId(), encoder(tokenizer).encode
+        part, tokens_of = TaskContext.get().partitionId(), encoder(tokenizer)
+        bits = max(end_id, *tokens_of.tokenizer.get_vocab(with_added_tokens=True).values()).bit_length()
         schema = pa.schema([("part", pa.int32()), ("shard", pa.int32()), ("n_tokens", pa.int64()),
                             ("doc_ids", pa.list_(pa.int64())), ("doc_ends", pa.list_(pa.int64())),
                             ("planes", pa.list_(pa.binary())), ("ranks", pa.list_(pa.binary()))])
@@ -139,12 +140,11 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int,
                 "planes": [p.tobytes() for p in matrix.planes],
                 "ranks": [r.tobytes() for r in matrix.ranks]}], schema)
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                some = batch.slice(at, 500)
-                for doc_id, encoded in zip(some.column(0).to_pylist(), encode(some.column(1).to_pylist())):
+            for some in slices(batch, 1):
+                for doc_id, encoded in zip(some.column(0).to_pylist(), tokens_of.encode_closed(some.column(1), end_id)):
                     ids.append(doc_id)
-                    tokens.append(encoded + end)
-                    size += len(encoded) // 4 + 1
+                    tokens.append(encoded)
+                    size += len(encoded) // 4
                     if size >= shard_tokens:
                         yield shard()
                         made, ids, tokens, size = made + 1, [], [], 0

@@ -2,6 +2,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import AddedToken, Tokenizer, models, pre_tokenizers, trainers
 
@@ -18,6 +19,11 @@ def ids(name, text, end):
     return np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, end], "<u4")
 
 
+def encoded(path, texts):
+    flat, counts = WordEncoder(path).encode(pa.array(texts, pa.string()))
+    return [part.tolist() for part in np.split(flat, np.cumsum(counts)[:-1])]
+
+
 def test_added_tokens_are_encoded_as_the_tokenizer_does(scratch):
     tokenizer = Tokenizer(models.BPE())
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
@@ -29,8 +35,25 @@ def test_added_tokens_are_encoded_as_the_tokenizer_does(scratch):
     texts = ["one<|endoftext|>two", "one two<|endoftext|>", "a <|endoftext|>, b", "one  <mask> two", "the two words.", *TEXTS]
     plain = Tokenizer.from_file(f"{scratch}/tokenizer.json")
     assert plain.token_to_id("<|endoftext|>") in plain.encode(texts[0]).ids
-    got = [np.frombuffer(x, "<u4").tolist() for x in WordEncoder(f"{scratch}/tokenizer.json").encode(texts)]
-    assert got == [plain.encode(text or "", add_special_tokens=False).ids for text in texts]
+    assert encoded(f"{scratch}/tokenizer.json", texts) == [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_odd_texts_in_many_scripts_get_the_ids_of_a_plain_call(name):
+    words = ["DENİZLİ.", "DENİZLİ", "İ!", "ΣΑΣ.", "straße", "ẞ?", "J\u030c", "e\u0301,", "ﬁn", "Ⅷ.", "x²", "½", "日本語。", "한국어",
+             "ภาษา", "עברית!", "العربية،", "हिन्दी।", "👩‍👩‍👧", "don't", "DON'T", "'S'll", "a_b", "--", "ǅ", "ªº", "\xad", "1,234.5", "",
+             "<|endoftext|>", "x<|startoftext|>y", "\x1d3", "Żółć", "ǰ", "\u200b", "İ" * 70, "ab" * 60]
+    gaps = [" ", " ", " ", "\n", "  ", "   ", " \n", "\n\n", "\t", "\r\n", "\xa0", "\u3000", "\x1c", "\x85", "\u2028", "\x0b", "", "\0"]
+    draw = random.Random(11)
+    texts = ["".join(draw.choice(words) + draw.choice(gaps) for _ in range(draw.randint(1, 12))) for _ in range(3000)]
+    texts += [draw.choice(gaps) + word + "." for word in words]
+    plain = Tokenizer.from_file(tokenizer_file(name))
+    assert encoded(tokenizer_file(name), texts) == [plain.encode(text, add_special_tokens=False).ids for text in texts]
+
+
+def test_token_files_hold_ids_of_any_size():
+    plain = np.array([70_000, 4464, 1 << 20], np.uint32)
+    assert WaveletMatrix.build(plain, int(plain.max()).bit_length()).decode().tolist() == plain.tolist()
 
 
 def test_token_files_give_back_every_document_in_order(documents, spark, scratch):
