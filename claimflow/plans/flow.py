@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow import contracts as C
+from claimflow.operators import ingest as I
 from claimflow.operators import quality as Q
 from claimflow.operators import summary as S
 from claimflow.session import fresh_dir, materialize
 from claimflow.sources import warehouse as W
-from claimflow.sources.csvlines import csv_landing, file_manifest, file_names, line_faults, read_lines
+from claimflow.sources.csvlines import csv_landing, file_manifest, file_names, line_faults, read_records
 from claimflow.sources.tables import Landing, audit_history, landing, read_table, summary_history
 
 CARGADO = "cargado"
@@ -206,7 +207,18 @@ def csv_folder_backfill(spark: SparkSession, folder: str, warehouse: str | None
 
 def csv_file_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Describe every CSV file of a folder from its own content."""
-    return file_manifest(read_lines(spark, folder), file_names(spark, folder))
+    return file_manifest(read_records(spark, folder), file_names(spark, folder)).drop("cabeza")
+
+
+def csv_folder_tables(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the typed policy and claim rows of a folder of CSV files as two tables under ``output``; return the policies.
+
+    Quoted fields may hold line breaks, commas and quotes. Malformed lines are no rows; nothing in a file fails the job.
+    """
+    output, land = output or fresh_dir(spark, "csv-tables"), csv_landing(spark, folder)
+    I.typed_policies(land.policies).write.parquet(f"{output}/{C.POLICY_TABLE}")
+    I.typed_claims(land.claims).write.parquet(f"{output}/{C.CLAIM_TABLE}")
+    return spark.read.parquet(f"{output}/{C.POLICY_TABLE}")
 
 
 def csv_line_faults(spark: SparkSession, root: str) -> DataFrame:

@@ -2,27 +2,24 @@
 
 Headers are read first (Spark reads only each file's first line to name the columns), so a
 missing file or a missing required column is reported without scanning any row. Rows are
-then read as text, bound by the header. A line with more fields than the header, or bytes
-that are not UTF-8 (which the reader turns into U+FFFD), make the batch a parse failure;
-such lines are left out of the scored rows, as the landed tables leave them out.
+then read as text, bound by the header; quoted fields may hold line breaks. A record with more
+fields than the header, or bytes that are not UTF-8, make the batch a parse failure; such
+records are left out of the scored rows, as the landed tables leave them out.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow import contracts as C
 from claimflow.operators import quality as Q
 from claimflow.sources import csvfiles
+from claimflow.sources.csvlines import data_rows, file_manifest, read_records
 from claimflow.sources.warehouse import path_exists
 
-CORRUPT_RECORD = "_linea_corrupta"
-SPARE = "_campo_sobrante"
-REPLACEMENT_CHAR = "�"
-
 
 def read_header(spark: SparkSession, path: str) -> list[str] | None:
     """The header fields of a CSV file, [] for an empty file, None when it is absent."""
@@ -32,28 +29,11 @@ def read_header(spark: SparkSession, path: str) -> list[str] | None:
     return [] if not df.columns else list(df.columns)
 
 
-def _scan(spark: SparkSession, path: str, header: list[str], table: str) -> tuple[DataFrame, DataFrame]:
-    """(rows that fit the header, one-row file facts: malformed lines and encoding)."""
-    # One spare column catches a line with exactly one field too many; the reader reports
-    # longer lines as corrupt records, and those count as malformed only when they hold
-    # more fields than the header (separators counted outside quoted text), since short
-    # lines are reported too.
-    schema = (", ".join(f"`{c}` string" for c in header)
-              + f", {SPARE} string, {CORRUPT_RECORD} string")
-    df = (spark.read.options(**csvfiles.READ_OPTIONS).option("columnPruning", "false")
-          .option("columnNameOfCorruptRecord", CORRUPT_RECORD).schema(schema).csv(path))
-    unquoted = F.regexp_replace(F.col(CORRUPT_RECORD), r'"([^"]|"")*"', "")
-    too_long = (F.col(SPARE).isNotNull()
-                | F.coalesce(F.size(F.split(unquoted, ",")) > F.lit(len(header)), F.lit(False)))
-    bad_bytes = F.lit(False)
-    for c in header:
-        bad_bytes = bad_bytes | F.coalesce(F.col(f"`{c}`").contains(REPLACEMENT_CHAR), F.lit(False))
-    flagged = df.withColumns({"_largo": too_long, "_bytes": bad_bytes})
-    facts = flagged.agg(F.count_if("_largo").cast("long").alias("lineas_malformadas"),
-                        F.coalesce(F.bool_or("_bytes"), F.lit(False)).alias("_no_utf8"))
-    keep = [F.col(f"`{c}`").alias(c) for c in header if c in C.DATA_COLUMNS[table]]
-    rows = flagged.where(~F.col("_largo")).select(*keep, F.lit(path).alias("archivo"))
-    return rows, facts
+def _scan(spark: SparkSession, path: str, table: str) -> tuple[DataFrame, Row]:
+    """(rows that fit the header, what the file says of itself)."""
+    records = read_records(spark, path).withColumn("archivo", F.lit(path))
+    facts = file_manifest(records).withColumn("tabla", F.lit(table)).limit(1)
+    return data_rows(records, facts, table).drop("fecha_proceso"), facts.first()
 
 
 def validate_files(spark: SparkSession, policy_path: str, claim_path: str,
@@ -69,10 +49,8 @@ def validate_files(spark: SparkSession, policy_path: str, claim_path: str,
         if header is None:
             continue
         if header and schema_ok:
-            rows, facts = _scan(spark, paths[table], header, table)
-            raw[table] = rows
-            fact = facts.first()
-            malformed, encoding = fact.lineas_malformadas, ("ISO-8859-1" if fact._no_utf8 else C.EXPECTED_ENCODING)
+            raw[table], fact = _scan(spark, paths[table], table)
+            malformed, encoding = fact.lineas_malformadas, fact.codificacion
         else:
             malformed, encoding = 0, C.EXPECTED_ENCODING
         manifest_rows.append((paths[table], table, None, header, encoding, malformed))
