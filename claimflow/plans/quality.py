@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from claimflow import contracts as C
 from claimflow.operators import manifest as M
 from claimflow.operators import quality as Q
+from claimflow.operators import rules as R
+from claimflow.operators.inference import file_column_types
 from claimflow.sources.tables import landing, manifest
 
 
@@ -122,3 +124,21 @@ def dropped_claim_files(spark: SparkSession, root: str, lateness_hours: int = 24
     return late.join(rows, "ruta", "left").select(
         "ruta", "fecha_proceso", "llegada", "retraso_min",
         F.coalesce(F.col("filas"), F.lit(0)).cast("long").alias("filas"))
+
+
+def custom_rule_check(spark: SparkSession, root: str, rules: DataFrame | None = None) -> DataFrame:
+    """Rows and failures per batch date and rule of a rule table (tabla, columna, regla, valores)."""
+    land = landing(spark, root)
+    return R.check_rules({C.POLICY_TABLE: land.policies, C.CLAIM_TABLE: land.claims}, R.default_rules(spark) if rules is None else rules)
+
+
+def inferred_file_schemas(spark: SparkSession, root: str) -> DataFrame:
+    """The type that fits all values of each column named by each file's header."""
+    land = landing(spark, root)
+    types = None
+    for table in (C.POLICY_TABLE, C.CLAIM_TABLE):
+        found = file_column_types(land.raw(table), C.DATA_COLUMNS[table])
+        types = found if types is None else types.unionByName(found)
+    heads = land.files.select("ruta", F.posexplode("encabezado").alias("posicion", "columna"))
+    return heads.join(types.withColumnRenamed("archivo", "ruta"), ["ruta", "columna"], "left").select(
+        "ruta", "columna", (F.col("posicion") + 1).alias("posicion"), F.coalesce("tipo", F.lit("STRING")).alias("tipo"))

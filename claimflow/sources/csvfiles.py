@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow.functions import batch_date
+from claimflow.operators.inference import with_inferred_types
 
 READ_OPTIONS = {
     "header": "true",
@@ -40,9 +41,14 @@ WRITE_OPTIONS = {
 }
 
 
-def read_csv_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Files sharing one header, every column as text, plus ``archivo`` (the file path)."""
+def read_csv_text(spark: SparkSession, paths: str | list[str], infer_types: bool = False) -> DataFrame:
+    """Files sharing one header, every column as text, plus ``archivo`` (the file path).
+
+    With ``infer_types`` each column gets the type that fits all its values, which takes one more pass.
+    """
     df = spark.read.options(**READ_OPTIONS).csv(paths)
+    if infer_types:
+        df = with_inferred_types(df, df.columns)
     return df.withColumn("archivo", F.col("_metadata.file_path"))
 
 

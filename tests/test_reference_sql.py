@@ -2,8 +2,8 @@
 
 import pytest
 
-from claimflow.plans import flow, merge, quality, reports, state, summary
-from claimflow.plans import flow_sql, quality_sql, state_sql, summary_sql
+from claimflow.plans import flow, merge, portfolio, quality, reports, state, summary
+from claimflow.plans import flow_sql, portfolio_sql, quality_sql, state_sql, summary_sql
 from tests.compare import compare, duck
 
 CASES = {
@@ -66,6 +66,11 @@ CASES = {
     "claim_frequency_by_product": (state.claim_frequency_by_product, state_sql.CLAIM_FREQUENCY_SQL),
     "merge_daily_batches": (merge.merge_daily_batches, state_sql.MERGED_BATCHES_SQL),
     "warehouse_reconciliation": (reports.warehouse_reconciliation, state_sql.WAREHOUSE_RECONCILIATION_SQL),
+    "claims_over_cover": (portfolio.claims_over_cover, portfolio_sql.CLAIMS_OVER_COVER_SQL),
+    "portfolio_movement": (portfolio.portfolio_movement, portfolio_sql.PORTFOLIO_MOVEMENT_SQL),
+    "summary_claims_bridge": (portfolio.summary_claims_bridge, portfolio_sql.SUMMARY_CLAIMS_BRIDGE_SQL),
+    "custom_rule_check": (quality.custom_rule_check, portfolio_sql.RULE_CHECK_SQL),
+    "inferred_file_schemas": (quality.inferred_file_schemas, portfolio_sql.FILE_SCHEMAS_SQL),
     "orphan_resolution": (reports.orphan_resolution, state_sql.ORPHAN_RESOLUTION_SQL),
 }
 
