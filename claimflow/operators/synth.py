@@ -7,7 +7,7 @@ however the work is partitioned.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimflow import contracts as C
@@ -107,3 +107,39 @@ def as_csv_text(df: DataFrame) -> DataFrame:
         out.append(c.alias(f.name))
     return df.select(*out)
 
+
+
+def weighted_positions(weights: DataFrame, key: str = "poliza_id", groups: int = 4096) -> DataFrame:
+    """Lay the keys out on a line, each as long as its weight: ``key``, ``desde`` and ``hasta`` (excluded).
+
+    Lengths are added up within hashed groups of keys by many tasks, and then over the groups.
+    """
+    placed = weights.select(F.col(key), F.col("peso").cast("long").alias("peso")).where("peso > 0").withColumn(
+        "_g", F.pmod(F.xxhash64(key), F.lit(groups)))
+    earlier = Window.orderBy("_g").rowsBetween(Window.unboundedPreceding, -1)  # one row per group
+    bases = placed.groupBy("_g").agg(F.sum("peso").alias("_n")).select("_g", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_base"))
+    end = F.col("_base") + F.sum("peso").over(Window.partitionBy("_g").orderBy(key))
+    return placed.join(F.broadcast(bases), "_g").withColumn("hasta", end).select(key, (F.col("hasta") - F.col("peso")).alias("desde"), "hasta")
+
+
+def weighted_claims(weights: DataFrame, m: int | None, seed: int, as_of, stretch: int = 100_000) -> DataFrame:
+    """Exactly ``m`` claims on policies drawn in proportion to their weights (``poliza_id``, whole ``peso``).
+
+    Each claim draws a place on a line on which every policy is as long as its weight. Places and policies meet in stretches
+    of the line, sorted, so a fleet policy with a third of all claims is spread over many tasks. ``m`` is the sum of the
+    weights by default. No claim is an orphan or faulty. The same parameters give the same rows.
+    """
+    spark = weights.sparkSession
+    line = weighted_positions(weights)
+    total = line.agg(F.max("hasta")).first()[0] or 0
+    drawn = claims(spark, (total if m is None else m) if total else 0, 1, seed, as_of, orphan_rate=0.0, rate=None).drop("poliza_id")
+    number = F.substring("siniestro_id", 4, 30).cast("long")
+    drawn = drawn.withColumn("_lugar", F.pmod(h(seed, "poliza", number), F.lit(max(total, 1))))
+    starts = line.withColumn("_tramo", F.explode(F.sequence(
+        F.floor(F.col("desde") / stretch), F.floor((F.col("hasta") - 1) / stretch)))).select(
+        "_tramo", F.greatest("desde", F.col("_tramo") * stretch).alias("_lugar"), F.col("poliza_id").alias("_poliza"))
+    both = drawn.withColumn("_tramo", F.floor(F.col("_lugar") / stretch)).unionByName(starts, allowMissingColumns=True)
+    # At the same place the policy's start comes before the draws.
+    order = Window.partitionBy("_tramo").orderBy("_lugar", F.asc_nulls_first("siniestro_id"))
+    found = both.withColumn("poliza_id", F.last("_poliza", ignorenulls=True).over(order)).where("siniestro_id is not null")
+    return found.select("siniestro_id", "poliza_id", "fecha_siniestro", "tipo_siniestro", "monto_reclamado", "estado")

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from claimflow import contracts as C
 from claimflow.operators import ingest as I
@@ -24,7 +25,7 @@ from claimflow.operators import summary as S
 from claimflow.session import fresh_dir, materialize
 from claimflow.sources import warehouse as W
 from claimflow.sources.csvlines import csv_landing, file_manifest, file_names, line_faults, read_records
-from claimflow.sources.tables import Landing, audit_history, landing, read_table, summary_history
+from claimflow.sources.tables import Landing, audit_history, landing, on_dates, read_table, summary_history
 
 CARGADO = "cargado"
 CUARENTENA = "cuarentena"
@@ -40,25 +41,6 @@ class Judged:
     verdicts: DataFrame
 
 
-def _restrict(land: Landing, dates: DataFrame | None) -> Landing:
-    """The landing limited to some batch dates, reading only those dates' files.
-
-    The manifest names the files of the dates (two per date), so the row scans filter on
-    ``archivo`` with a literal list that reaches the Parquet reader, which skips row
-    groups of other files instead of reading the whole history for one day.
-    """
-    if dates is None:
-        return land
-    # ``dates`` holds one row per batch date: bounded by the calendar, not by data volume.
-    d = F.broadcast(dates.select("fecha_proceso").distinct())
-    files = land.files.join(d, "fecha_proceso", "left_semi")
-    paths = [r.ruta for r in files.select("ruta").collect()]
-    wanted = F.col("archivo").isin(paths)
-    return Landing(policies=land.policies.where(wanted).join(d, "fecha_proceso", "left_semi"),
-                   claims=land.claims.where(wanted).join(d, "fecha_proceso", "left_semi"),
-                   files=files)
-
-
 def judge(land: Landing, threshold: float = C.CORRUPTION_THRESHOLD) -> Judged:
     """Per-file stats and per-date verdicts, each materialised once with lineage cut.
 
@@ -135,23 +117,45 @@ def run_dates(spark: SparkSession, root: str, warehouse: W.Warehouse,
     disk) until the job ends; without it, the summary and quarantine steps re-read only
     the columns and dates they need, which costs less than caching a very large backfill.
     """
-    start = time.time()
     run_id = run_id or f"run-{uuid.uuid4().hex[:16]}"
-    land = _restrict(land or landing(spark, root), dates)
+    _process(on_dates(land or landing(spark, root), dates), warehouse, run_id, threshold, keep_parsed)
+    return W.read_or_empty(spark, warehouse.audit, C.AUDIT_SCHEMA).where(
+        F.col("proceso_id") == run_id)
+
+
+def _process(land: Landing, warehouse: W.Warehouse, run_id: str, threshold: float, keep_parsed: bool) -> Judged:
+    """Judge, load or quarantine, and audit every batch date of a landing."""
+    start = time.time()
     land = _persist(land) if keep_parsed else land
     try:
         judged = judge(land, threshold)
         v = judged.verdicts
         accepted = v.where(F.col("estado_final") == C.VALID).select("fecha_proceso")
         rejected = v.where(F.col("estado_final") == C.CORRUPT).select("fecha_proceso", "motivo")
-        load_accepted(spark, judged, warehouse, accepted)
+        load_accepted(land.files.sparkSession, judged, warehouse, accepted)
         quarantine(judged, warehouse, rejected)
         rows = audit(judged, v, run_id, int(time.time() - start))
         W.append_rows(rows, warehouse.audit, C.AUDIT_SCHEMA, C.AUDIT_PARTITION)
     finally:
         _release(land)
-    return W.read_or_empty(spark, warehouse.audit, C.AUDIT_SCHEMA).where(
-        F.col("proceso_id") == run_id)
+    return judged
+
+
+def reprocess_batches(land: Landing, warehouse: str, run_id: str | None = None,
+                      threshold: float = C.CORRUPTION_THRESHOLD) -> DataFrame:
+    """Take in files that were delivered again for batch dates held in quarantine.
+
+    ``land`` has the new files of whole dates and nothing else, so no other date is judged or loaded. Dates that are now
+    accepted get their summary and leave the quarantine; for dates still rejected the new rows replace the old ones there.
+    The audit table keeps its rows and gets new ones. Returns each date's verdict, with the reason it was held for before.
+    """
+    spark, wh = land.files.sparkSession, W.Warehouse(warehouse)
+    held_rows = T.StructType([T.StructField("motivo", T.StringType()), T.StructField("fecha_proceso", T.DateType())])
+    held = [W.read_or_empty(spark, wh.quarantine(t), held_rows).select("fecha_proceso", "motivo") for t in C.DATA_COLUMNS]
+    before = materialize(held[0].unionByName(held[1]).distinct().withColumnRenamed("motivo", "motivo_antes"))
+    verdicts = _process(land, wh, run_id or f"run-{uuid.uuid4().hex[:16]}", threshold, keep_parsed=True).verdicts
+    return verdicts.join(before, "fecha_proceso", "left").select(
+        "fecha_proceso", "motivo_antes", "filas", "errores", "tasa_error", "estado_final", "motivo")
 
 
 def _warehouse(spark: SparkSession, root: str, warehouse: str | None,
@@ -285,7 +289,7 @@ def sequential_backfill(spark: SparkSession, root: str, warehouse: str | None =
     earlier = materialize(log.where(F.col("estado_final") == C.VALID).select("fecha_proceso").distinct())
     todo = materialize(landing(spark, root).files.select("fecha_proceso").distinct().join(
         earlier, "fecha_proceso", "left_anti"))
-    land = _persist(_restrict(landing(spark, root), todo))
+    land = _persist(on_dates(landing(spark, root), todo))
     try:
         judged = judge(land)
         outcomes = materialize(sequential_outcomes(judged.verdicts))

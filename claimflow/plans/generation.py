@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimflow import contracts as C
-from claimflow.functions import batch_date
+from claimflow.functions import batch_date, is_blank
 from claimflow.operators import ingest as I
 from claimflow.operators import synth as G
 from claimflow.session import fresh_dir, materialize
@@ -43,6 +43,16 @@ def synth_claims(spark: SparkSession, root: str, m: int = DEFAULT_CLAIMS, n: int
     return G.claims(spark, m, n, seed, as_of or reference_date(spark, root), rate=rate)
 
 
+def synth_weighted_claims(spark: SparkSession, root: str, weights: DataFrame | None = None, m: int | None = None,
+                          seed: int = DEFAULT_SEED, as_of: dt.date | None = None) -> DataFrame:
+    """Generated claims that fall on policies as unevenly as the landed ones do, or as ``weights`` say."""
+    landed = raw_claims(spark, root)
+    if weights is None:
+        weights = landed.where(~is_blank("poliza_id")).groupBy("poliza_id").agg(F.count(F.lit(1)).alias("peso"))
+    day = as_of or landed.select("archivo").distinct().agg(F.max(batch_date("archivo"))).first()[0]
+    return G.weighted_claims(weights, m, seed, day)
+
+
 def inject_faults(spark: SparkSession, root: str, n: int = DEFAULT_POLICIES, rate: float = DEFAULT_RATE,
                   seed: int = DEFAULT_SEED) -> DataFrame:
     """Faults injected into a fault-free generated policy table."""

@@ -10,14 +10,18 @@ from claimflow.operators import manifest as M
 from claimflow.operators import quality as Q
 from claimflow.operators import rules as R
 from claimflow.operators.inference import file_column_types
+from claimflow.plans.measures import stored_measures
 from claimflow.sources.tables import landing, manifest
 
 
-def validate_batch_files(spark: SparkSession, root: str,
-                         threshold: float = C.CORRUPTION_THRESHOLD) -> DataFrame:
-    """Verdict of every batch date in the manifest: rows, errors, rate, verdict, reason."""
+def validate_batch_files(spark: SparkSession, root: str, threshold: float = C.CORRUPTION_THRESHOLD,
+                         store: str | None = None) -> DataFrame:
+    """Verdict of every batch date in the manifest: rows, errors, rate, verdict, reason.
+
+    With ``store``, a folder of measures kept from earlier calls, only dates with new or replaced files are scanned.
+    """
     land = landing(spark, root)
-    stats = Q.file_measures(land.policies, land.claims, land.files)
+    stats = stored_measures(land, store) if store else Q.file_measures(land.policies, land.claims, land.files)
     return Q.verdicts(land.files, stats, threshold)
 
 

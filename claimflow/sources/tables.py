@@ -89,3 +89,22 @@ def ensure_columns(df: DataFrame, table: str) -> DataFrame:
     if not missing:
         return df
     return df.withColumns({c: F.lit(None).cast("string") for c in missing})
+
+
+def on_dates(land: Landing, dates: DataFrame | None) -> Landing:
+    """The landing limited to some batch dates, reading only those dates' files.
+
+    The manifest names the files of the dates (two per date), so the row scans filter on
+    ``archivo`` with a literal list that reaches the Parquet reader, which skips row
+    groups of other files instead of reading the whole history for one day.
+    """
+    if dates is None:
+        return land
+    # ``dates`` holds one row per batch date: bounded by the calendar, not by data volume.
+    d = F.broadcast(dates.select("fecha_proceso").distinct())
+    files = land.files.join(d, "fecha_proceso", "left_semi")
+    paths = [r.ruta for r in files.select("ruta").collect()]
+    wanted = F.col("archivo").isin(paths)
+    return Landing(policies=land.policies.where(wanted).join(d, "fecha_proceso", "left_semi"),
+                   claims=land.claims.where(wanted).join(d, "fecha_proceso", "left_semi"),
+                   files=files)
