@@ -2,22 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow.llm.tables import read
 
 START, END = "<|im_start|>", "<|im_end|>"
 SYSTEM = "system"
-#: Turn numbers per rendered part; a longer conversation gives several parts, so that no row grows without bound.
-PART_TURNS = 256
-#: Turns of the part before with which a later part begins.
+#: Turns of the parts before with which a later part of a split conversation begins.
 CONTEXT_TURNS = 16
 
 
 def _name(role: Column) -> Column:
-    """A speaker's name as the template can hold it."""
-    return F.regexp_replace(F.coalesce(role, F.lit("unknown")), r"[^\p{L}\p{N}_-]", "_")
+    """A speaker's name as the template can hold it; different roles keep different names."""
+    role = F.coalesce(role, F.lit("unknown"))
+    return F.when(role.rlike(r"^[\p{L}\p{N}_-]+$"), role).otherwise(F.url_encode(role))
 
 
 def _head(speaker: Column, self_: Column) -> Column:
@@ -26,52 +25,51 @@ def _head(speaker: Column, self_: Column) -> Column:
             .otherwise(F.concat(F.lit(f"{START}user name="), speaker, F.lit("\n"))))
 
 
-def _with_context(parts: DataFrame, said: DataFrame) -> DataFrame:
-    """Put before each later part's turns the system turns so far and the last turns of the part before."""
-    turns = parts.schema["turns"].dataType.simpleString()
-    # Turns without a number come last. Only the parts' places are ordered here, not their texts.
-    order = Window.partitionBy("conversation").orderBy(F.col("part").asc_nulls_last())
-    follows = (parts.select("conversation", "part").withColumn("place", F.row_number().over(order))
-               .withColumn("before", F.lag("part").over(order)).filter("place > 1"))
-    last = parts.select(F.col("conversation").alias("c"), F.col("part").alias("p"), F.slice(
-        "turns", F.greatest(F.size("turns") - CONTEXT_TURNS, F.lit(0)) + 1, CONTEXT_TURNS).alias("last"))
-    system = said.filter((F.col("speaker") == SYSTEM) & F.col("turn").isNotNull()).groupBy(
-        F.col("conversation").alias("c")).agg(F.collect_list(F.struct("turn", "speaker", "text")).alias("system"))
-    context = (follows.join(last, F.col("conversation").eqNullSafe(F.col("c")) & (F.col("before") == F.col("p"))).drop("c", "p")
-               .join(system, F.col("conversation").eqNullSafe(F.col("c")), "left")
-               .select(F.col("conversation").alias("c"), F.col("part").alias("p"), F.array_sort(F.array_union("last", F.filter(
-                   F.coalesce("system", F.array().cast(turns)),
-                   lambda t: F.col("part").isNull() | (F.floor(t["turn"] / PART_TURNS) < F.col("part"))))).alias("context")))
-    return (parts.join(context, F.col("conversation").eqNullSafe(F.col("c")) & F.col("part").eqNullSafe(F.col("p")), "left")
-            .select("conversation", "part", F.size("turns").alias("n_turns"), F.concat(
-                F.transform(F.coalesce("context", F.array().cast(turns)), lambda t: t.withField("context", F.lit(True))),
-                F.transform("turns", lambda t: t.withField("context", F.lit(False)))).alias("turns")))
-
-
-def rotate_perspectives(turns: DataFrame, conversation_col: str = "conv_id", turn_col: str = "turn",
-                        role_col: str = "role", text_col: str = "text") -> DataFrame:
-    """One row per conversation, part and participant: the dialogue as that participant's assistant training text.
+def _parts(conversations: DataFrame, size: int) -> DataFrame:
+    """Cut the turns after every ``size`` of them, and begin each later part with the system turns so far and the turns
+    just before it."""
+    parts = conversations.withColumn("part", F.explode(F.sequence(F.lit(0), F.floor((F.size("turns") - 1) / size).cast("int"))))
+    before = F.col("part") * size
+    near = F.least(before, F.lit(CONTEXT_TURNS))
+    context = F.concat(F.filter(F.slice("turns", 1, before - near), lambda t: t["speaker"] == SYSTEM),
+                       F.slice("turns", before - near + 1, near))
+    return parts.select("conversation", "part", context.alias("context"), F.slice("turns", before + 1, size).alias("turns"))
+
+
+def rotate_perspectives(turns: DataFrame, conversation_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role",
+                        text_col: str = "text", part_turns: int | None = None) -> DataFrame:
+    """One row per conversation and participant: the whole dialogue as that participant's assistant training text.
 
     The participant's turns are the assistant's, all others' are named users', and system turns stay system turns; they
-    are no participants. ``text`` is the dialogue of the part, ``trained`` the places (start, end) in code points, end
-    excluded, of the participant's words with their end mark: only they count in training. A part covers PART_TURNS turn
-    numbers. Later parts begin with all system turns so far and the last CONTEXT_TURNS turns of the part before, which
-    count neither in training nor in ``n_turns``. Turns without a number come last, in a part of their own; turns with the same number go by role and text. Rows repeated
-    in full count once. A null text is empty, a null role is called unknown; template marks in a text are broken up.
+    are no participants. ``trained`` has the places (start, end) in ``text`` in code points, end excluded, of the
+    participant's words with their end mark: only they count in training.
+
+    A conversation must fit a row. With ``part_turns``, longer ones are cut after every so many turns into parts numbered
+    from 0, with a row for each participant who speaks in a part. Later parts begin with all system turns so far and the
+    last CONTEXT_TURNS turns before, which count neither in training nor in ``n_turns``.
+
+    Turns without a number come last; turns with the same number go by role and text. Rows repeated in full count once. A
+    null text is empty, a null role is called unknown. Names with other characters than letters, digits, _ and - are
+    written as in a web address; template marks in a text are broken up. An empty table gives an empty result.
     """
     said = turns.select(
         F.col(conversation_col).alias("conversation"), F.col(turn_col).alias("turn"), _name(F.col(role_col)).alias("speaker"),
         F.regexp_replace(F.coalesce(text_col, F.lit("")), r"<\|(im_start|im_end)\|>", "< |$1| >").alias("text")).distinct()
-    parts = (said.groupBy("conversation", F.floor(F.col("turn") / PART_TURNS).alias("part"))
-             .agg(F.array_sort(F.collect_list(F.struct("turn", "speaker", "text"))).alias("turns")))
-    speakers = said.filter(F.col("speaker") != SYSTEM).select(
-        F.col("conversation").alias("of"), F.col("speaker").alias("participant")).distinct()
-    views = _with_context(parts, said).join(speakers, F.col("conversation").eqNullSafe(F.col("of")))
+    in_order = F.array_sort(F.collect_list(F.struct(F.col("turn").isNull().alias("last"), "turn", "speaker", "text")))
+    conversations = said.groupBy("conversation").agg(in_order.alias("turns"))
+    parts = (_parts(conversations, part_turns) if part_turns else
+             conversations.select("conversation", F.lit(0).alias("part"), F.slice("turns", 1, 0).alias("context"), "turns"))
+    speakers = F.array_distinct(F.transform("turns", lambda t: t["speaker"]))
+    views = parts.withColumn("participant", F.explode(F.filter(speakers, lambda s: s != SYSTEM))).select(
+        "conversation", "part", "participant", F.size("turns").alias("n_turns"), F.concat(
+            F.transform("context", lambda t: t.withField("context", F.lit(True))),
+            F.transform("turns", lambda t: t.withField("context", F.lit(False)))).alias("turns"))
 
     def written(t: Column) -> Column:
         return F.concat(_head(t["speaker"], F.col("participant")), t["text"], F.lit(f"{END}\n"))
 
     begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
+
     def add(seen: Column, t: Column) -> Column:
         start = seen["at"] + F.length(_head(t["speaker"], F.col("participant")))
         end = start + F.length(t["text"]) + len(END)

@@ -53,7 +53,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id",
     repeat both id and text come back once but count in ``group_size``. An empty table
     gives an empty result.
     """
-    groups = copy_groups(docs, id_col, text_col)
+    # Stored, as Spark would otherwise hash the texts in full before the refinement; and so a common text can be split.
+    groups = stored(copy_groups(docs, id_col, text_col), "copies")
     rows = (docs.select(F.col(id_col).alias(id_col), F.sha2(_text(text_col), 256).alias("text_sha256"))
             .groupBy(id_col, "text_sha256").agg(F.count("*").alias("_rows")))
     keep = F.when(F.col("group_size").isNull(), F.col(id_col)).otherwise(F.col("keep_id"))

@@ -103,16 +103,25 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
                     (F.col("size") * F.col("passes")).alias("taken"), moments.alias("positions")))
 
 
-def curriculum(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+def curriculum(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+               **options) -> DataFrame:
     """The rows of ``docs`` in training order, each as often as the mix takes it.
 
-    Columns stay as they are. A row whose id repeats takes the places of each of its repeats.
+    Columns stay as they are. Rows are told apart by all their values, so that repeated and null ids keep places of their
+    own; rows that are equal throughout share theirs. Columns can be of any type but maps.
     """
-    places = mix(docs, id_col, **options).select(
-        F.col(id_col).alias("_id"), F.explode("positions").alias("_position"))
-    rows = docs.select(F.struct("*").alias("_row"), F.col(id_col).alias("_doc"))
-    return (rows.join(places, F.col("_doc").eqNullSafe(F.col("_id")))
-            .orderBy("_position", "_id").select("_row.*"))
+    values = [F.col(f"`{c}`") for c in docs.columns]
+    key = F.struct(F.xxhash64(*values).alias("a"), F.xxhash64(F.lit(1), *values).alias("b")).alias("_key")
+    sizes = docs.select(key, F.col(text_col).alias("_text"), F.col(source_col).alias("_source"))
+    mixed = stored(mix(sizes, "_key", "_text", "_source", **options).select("_key", "positions"), "places")
+    places = mixed.select(F.col("_key").alias("_place_of"), F.explode("positions").alias("_position"))
+    repeated = mixed.groupBy("_key").count().filter("count > 1").select(F.col("_key").alias("_repeated"))
+    rows = docs.select(key, F.struct("*").alias("_row"), F.col(id_col).alias("_id"))
+    same = F.col("_key") == F.col("_repeated")
+    once = rows.join(repeated, same, "left_anti").unionAll(
+        rows.join(repeated, same, "left_semi").groupBy("_key").agg(F.first("_row"), F.first("_id")))
+    return (once.join(places, F.col("_key") == F.col("_place_of"))
+            .orderBy("_position", "_id", "_key").select("_row.*"))
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -55,6 +55,14 @@ def test_curriculum_repeats_rows_as_they_are(documents):
         i for r in mix(docs).collect() for i in [r.doc_id] * len(r.positions) if r.size)
 
 
+def test_repeated_and_null_ids_keep_places_of_their_own(documents):
+    docs = documents(*[(None, f"word {i}") for i in range(20)], *[(7, "same words") for _ in range(10)], *[(8, f"other {i}") for i in range(5)])
+    counts = {r.text: r["count"] for r in curriculum(docs).groupBy("text").count().collect()}
+    taken = sum(len(r.positions) for r in mix(docs).collect())
+    assert 35 <= taken <= 70 and abs(sum(counts.values()) - taken) <= 1
+    assert max(n for text, n in counts.items() if text != "same words") <= 2 and counts["same words"] <= 20
+
+
 def test_texts_without_words_and_empty_table(documents):
     docs = documents((1, None, "x"), (2, " \n", "x"), (3, "", None))
     assert {(r["size"], r.taken, r.target) for r in mix(docs).collect()} == {(0, 0, 0.0)}
