@@ -115,7 +115,8 @@ def curriculum(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     sizes = docs.select(key, F.col(text_col).alias("_text"), F.col(source_col).alias("_source"))
     mixed = stored(mix(sizes, "_key", "_text", "_source", **options).select("_key", "positions"), "places")
     places = mixed.select(F.col("_key").alias("_place_of"), F.explode("positions").alias("_position"))
-    repeated = mixed.groupBy("_key").count().filter("count > 1").select(F.col("_key").alias("_repeated"))
+    # Stored, so that its size is known: where it is small, the rows of docs need no shuffle to be told apart.
+    repeated = stored(mixed.groupBy("_key").count().filter("count > 1").select(F.col("_key").alias("_repeated")), "repeated-rows")
     rows = docs.select(key, F.struct("*").alias("_row"), F.col(id_col).alias("_id"))
     same = F.col("_key") == F.col("_repeated")
     once = rows.join(repeated, same, "left_anti").unionAll(
