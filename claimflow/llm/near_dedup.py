@@ -252,11 +252,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The rows of ``docs`` without near duplicates: of each class the row with the smallest id stays.
 
-    Columns stay as they are. Rows with a null id are in no class and stay.
+    Columns stay as they are. Where several rows have that id, one of them stays. Rows with a null id are in no class
+    and stay.
     """
-    classes = near_duplicates(docs, id_col, text_col, **options)
-    others = classes.filter(F.col(id_col) != F.col("class_id")).select(F.col(id_col).alias("_id")).distinct()
-    return docs.join(others, docs[id_col] == others._id, "left_anti")
+    classes = stored(near_duplicates(docs, id_col, text_col, **options).select(F.col(id_col).alias("_id"), "class_id"), "classes")
+    others = classes.filter("_id != class_id").select("_id").distinct()
+    kept = docs.join(others, docs[id_col] == others._id, "left_anti")
+    repeated = stored(classes.filter("_id = class_id").groupBy("_id").count().filter("count > 1").select("_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, kept[id_col] == repeated._id, "left_semi").dropDuplicates([id_col])
+    return kept.join(repeated, kept[id_col] == repeated._id, "left_anti").unionByName(once)
 
 
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 Every vector lies in the list of its nearest centroid and, near a boundary, in those of others almost as
 near. A graph in memory leads from centroid to centroid to the lists of a query, and lists much farther than the
-nearest are pruned. Spark brings each list's queries and vectors together, in blocks of a bounded size.
+nearest are pruned. Lists that stay long, as in tables with more vectors than a graph in memory can serve, are
+divided once more, each by centroids of its own, and only the parts near a query are searched. Spark brings each
+list's queries and vectors together, in blocks of a bounded size.
 """
 
 from __future__ import annotations
@@ -15,10 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimflow.llm.tables import read, stored
+from claimflow.llm.tables import read, stored, uniform
 
-#: Vectors per list aimed at, and lists at most; beyond that, lists grow and are searched in more blocks.
+#: Vectors per list aimed at, and centroids at most of the graph and of each divided list.
 LIST_SIZE, MOST_LISTS = 200, 4096
+#: Lists with more vectors are divided.
+LONG_LIST = 2000
 #: Vectors per list that the centroids are fitted on.
 FITTED_PER_LIST = 32
 #: A vector goes to lists up to this many times as far as the nearest, at most COPIES of them.
@@ -109,7 +113,7 @@ def _matrix(column: pa.Array, dims: int) -> np.ndarray:
 
 
 def _lists_of(vectors: DataFrame, graph, dims: int, ratio: float, least: int, most: int) -> DataFrame:
-    """(vector, list) for the lists within ``ratio`` of the nearest one's distance."""
+    """(vector, list, distance) for the lists within ``ratio`` of the nearest one's distance."""
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 1024):
@@ -119,8 +123,63 @@ def _lists_of(vectors: DataFrame, graph, dims: int, ratio: float, least: int, mo
                                                 | (np.arange(distance.shape[1]) < least))
                 row, column = np.nonzero(near)
                 yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(row)),
-                                                  pa.array(found[row, column].astype(np.int32))], ["vector", "list"])
-    return vectors.select("vector", "values").mapInArrow(place, "vector long, list int")
+                                                  pa.array(found[row, column]), pa.array(distance[row, column])],
+                                                 ["vector", "list", "distance"])
+    return vectors.select("vector", "values").mapInArrow(place, "vector long, list long, distance double")
+
+
+def _long_lists(lists: DataFrame, size: int) -> DataFrame:
+    """Each list of more than ``size`` vectors, the number of parts to divide it into and of blocks to do so in."""
+    n = F.count("*")
+    return (lists.groupBy("list").agg(n.alias("n")).filter(F.col("n") > size)
+            .select("list", "n", F.least(F.lit(MOST_LISTS), F.ceil(F.col("n") / LIST_SIZE)).alias("parts"),
+                    F.ceil(F.col("n") / BLOCK).alias("blocks")))
+
+
+def _part_centroids(lists: DataFrame, long_lists: DataFrame, dims: int) -> DataFrame:
+    """(list, part, centroid) for the parts of each long list, fitted on FITTED_PER_LIST of its vectors per part."""
+    def fit(table: pa.Table) -> pa.Table:
+        centroids = fit_centroids(_matrix(table["values"].combine_chunks(), dims), table["parts"][0].as_py())
+        return pa.table({"list": pa.array([table["list"][0].as_py()] * len(centroids), pa.int64()),
+                         "part": pa.array(np.arange(len(centroids))),
+                         "centroid": pa.array(list(centroids), pa.list_(pa.float64()))})
+    share = F.col("parts") * FITTED_PER_LIST / F.col("n")
+    return (lists.join(F.broadcast(long_lists), "list").filter(uniform(F.col("vector"), seed=11) <= share)
+            .select("list", "parts", "values").groupBy("list").applyInArrow(fit, "list long, part long, centroid array<double>"))
+
+
+def _parts_of(vectors: DataFrame, centroids: DataFrame, long_lists: DataFrame, dims: int, ratio: float, most: int) -> DataFrame:
+    """(vector, values, list, distance) with each vector's list divided into parts; other lists stay whole.
+
+    A vector goes to the parts within ``ratio`` of the distance of the list's part nearest to it, at most ``most``.
+    """
+    few = F.broadcast(long_lists.select("list", "blocks"))  # no more rows than the graph has centroids
+    inside = vectors.join(few, "list").withColumn("block", F.pmod(F.xxhash64("vector"), "blocks"))
+    there = centroids.join(few, "list").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    values_type = vectors.schema["values"].dataType.simpleString()
+
+    def place(points: pa.Table, parts: pa.Table) -> pa.Table:
+        rows, lists, distances = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]
+        if points.num_rows and parts.num_rows:
+            q, c = (_matrix(t.combine_chunks(), dims) for t in (points["values"], parts["centroid"]))
+            code = points["list"][0].as_py() * MOST_LISTS + parts["part"].to_numpy()
+            for at in range(0, len(q), 1024):
+                distance = np.sqrt(_squares(q[at:at + 1024], c))
+                order = np.argsort(distance, axis=1, kind="stable")[:, :most]
+                distance = np.take_along_axis(distance, order, 1)
+                row, column = np.nonzero(distance <= ratio * distance[:, :1])
+                rows.append(at + row)
+                lists.append(code[order[row, column]])
+                distances.append(distance[row, column])
+        taken = points.select(["vector", "values"]).take(pa.array(np.concatenate(rows)))
+        return taken.append_column("list", pa.array(np.concatenate(lists))).append_column(
+            "distance", pa.array(np.concatenate(distances)))
+    divided = (inside.select("list", "block", "vector", "values").groupBy("list", "block")
+               .cogroup(there.select("list", "block", "part", "centroid").groupBy("list", "block"))
+               .applyInArrow(place, f"vector long, values {values_type}, list long, distance double"))
+    whole = vectors.join(few, "list", "left_anti").select(
+        "vector", "values", (F.col("list") * MOST_LISTS).alias("list"), "distance")
+    return whole.unionByName(divided)
 
 
 def _search(queries: DataFrame, lists: DataFrame, dims: int, k: int) -> DataFrame:
@@ -152,13 +211,15 @@ def _search(queries: DataFrame, lists: DataFrame, dims: int, k: int) -> DataFram
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "vec_id",
-                       vector_col: str = "embedding") -> DataFrame:
+                       vector_col: str = "embedding", most_lists: int = MOST_LISTS, long_list: int = LONG_LIST) -> DataFrame:
     """The k nearest of ``vectors`` to each row of ``queries``, a subset of its rows, without the row itself.
 
     Returns ``query_id``, ``rank`` (from 1), the neighbour's id and ``score``, the Euclidean distance in double
     precision; ties go to the smaller id. Vectors that are null or zero, hold null or non-finite components, or
     have another length than most take no part, neither do null ids. Equal vectors are searched once: of their
     ids only the k + 1 smallest can be an answer. A query that finds fewer than k searches every list.
+
+    The graph in memory has at most ``most_lists`` centroids; lists of more than ``long_list`` vectors are divided.
     """
     spark = vectors.sparkSession
 
@@ -179,18 +240,29 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, id_c
                    .select("id", "vector", "values"), "queries")
 
     n = distinct.count()
-    n_lists = min(MOST_LISTS, -(-n // LIST_SIZE))
+    n_lists = min(most_lists, -(-n // LIST_SIZE))
     sample = distinct.select("values").orderBy(F.xxhash64("vector")).limit(n_lists * FITTED_PER_LIST).toPandas()
     if not n:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double").withColumnRenamed(
             "vec_id", id_col)
     centroids = fit_centroids(np.stack(sample["values"].to_numpy()).astype(np.float64), n_lists)
-    graph = spark.sparkContext.broadcast(CentroidGraph.build(centroids))  # MOST_LISTS centroids at most
+    graph = spark.sparkContext.broadcast(CentroidGraph.build(centroids))  # most_lists centroids at most
 
-    lists = stored(_lists_of(distinct, graph, dims, BOUNDARY, 1, COPIES).join(
+    placed = stored(_lists_of(distinct, graph, dims, BOUNDARY, 1, COPIES).join(
         distinct.select("vector", "values"), "vector"), "posting-lists")
     once = asked.select("vector", "values").distinct()
     chosen = _lists_of(once, graph, dims, PRUNE, LEAST_LISTS, SEARCHED).join(once, "vector")
+    long_lists = stored(_long_lists(placed, long_list), "long-lists")
+    if long_lists.isEmpty():
+        lists = placed
+    else:
+        parts = stored(_part_centroids(placed, long_lists, dims), "part-centroids")
+        lists = stored(_parts_of(placed, parts, long_lists, dims, BOUNDARY, COPIES), "list-parts")
+        of_query = Window.partitionBy("vector")
+        near = F.col("distance") <= PRUNE * F.min("distance").over(of_query)
+        chosen = (_parts_of(chosen, parts, long_lists, dims, PRUNE, SEARCHED)
+                  .withColumn("near", near).withColumn("place", F.row_number().over(of_query.orderBy("distance", "list")))
+                  .filter((F.col("near") & (F.col("place") <= SEARCHED)) | (F.col("place") <= LEAST_LISTS)))
 
     def answers(found: DataFrame) -> DataFrame:
         ids = found.distinct().join(distinct.select("vector", "ids"), "vector").select(
@@ -204,7 +276,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, id_c
         every = few.select(F.col("vector").alias("query"), "values",
                            F.explode(F.sequence(F.lit(0), F.lit(len(centroids) - 1))).alias("list"))
         near = near.join(few, near.query == few.vector, "left_anti").unionByName(
-            answers(_search(every, lists, dims, k + 1)))
+            answers(_search(every, placed, dims, k + 1)))
     order = Window.partitionBy("query_id").orderBy("score", "found_id")
     return (asked.select(F.col("id").alias("query_id"), F.col("vector").alias("query")).distinct().join(near, "query")
             .filter("found_id != query_id").withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)

@@ -83,3 +83,9 @@ def test_long_chains_are_one_component(spark):
 
 def test_empty_table(documents):
     assert near_duplicates(documents((1, "a")).filter("false")).count() == 0
+
+
+def test_one_of_repeated_rows_stays(documents):
+    text = "one two three four five six"
+    kept = drop_near_duplicates(documents((1, text), (1, text), (2, text), (3, "x"), (None, text), (None, text)))
+    assert sorted((r.doc_id or 0) for r in kept.collect()) == [0, 0, 1, 3]

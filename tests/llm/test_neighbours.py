@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 
 from claimflow.llm.neighbours import CentroidGraph, fit_centroids, nearest_neighbours
 
@@ -9,13 +10,14 @@ def brute(rows, query, k=10):
     return scores[:k]
 
 
-def test_recall_and_scores(spark):
+@pytest.mark.parametrize("limits", [{}, {"most_lists": 3, "long_list": 400}])
+def test_recall_and_scores(spark, limits):
     draw = np.random.default_rng(3)
     rows = [(i, [float(x) for x in v]) for i, v in enumerate(draw.normal(size=(3000, 16)) + 3 * draw.integers(0, 3, (3000, 1)))]
     rows += [(5000 + i, rows[0][1]) for i in range(300)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     found = {}
-    for r in nearest_neighbours(table, table.filter("vec_id % 100 = 0")).orderBy("rank").collect():
+    for r in nearest_neighbours(table, table.filter("vec_id % 100 = 0"), **limits).orderBy("rank").collect():
         found.setdefault(r.query_id, []).append((r.score, r.vec_id))
     hits = 0
     for query, got in found.items():
