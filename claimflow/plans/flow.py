@@ -132,7 +132,8 @@ def _process(land: Landing, warehouse: W.Warehouse, run_id: str, threshold: floa
         v = judged.verdicts
         accepted = v.where(F.col("estado_final") == C.VALID).select("fecha_proceso")
         rejected = v.where(F.col("estado_final") == C.CORRUPT).select("fecha_proceso", "motivo")
-        load_accepted(land.files.sparkSession, judged, warehouse, accepted)
+        if not accepted.isEmpty():
+            load_accepted(land.files.sparkSession, judged, warehouse, accepted)
         quarantine(judged, warehouse, rejected)
         rows = audit(judged, v, run_id, int(time.time() - start))
         W.append_rows(rows, warehouse.audit, C.AUDIT_SCHEMA, C.AUDIT_PARTITION)
@@ -259,51 +260,31 @@ def resume_after_stop(spark: SparkSession, root: str, warehouse: str | None = No
         F.first("estado_final").alias("estado_final"), F.first("mensaje_error").alias("motivo"))
 
 
-def sequential_outcomes(verdicts: DataFrame) -> DataFrame:
-    """cargado before the first rejected date, cuarentena on it, bloqueado after it."""
-    first_bad = verdicts.where(F.col("estado_final") == C.CORRUPT).agg(
-        F.min("fecha_proceso")).first()[0]
-    if first_bad is None:
-        outcome = F.lit(CARGADO)
-    else:
-        cut = F.lit(first_bad)
-        outcome = (F.when(F.col("fecha_proceso") < cut, F.lit(CARGADO))
-                   .when(F.col("fecha_proceso") == cut, F.lit(CUARENTENA))
-                   .otherwise(F.lit(BLOQUEADO)))
-    return verdicts.select("fecha_proceso", outcome.alias("resultado"), "motivo")
-
-
 def sequential_backfill(spark: SparkSession, root: str, warehouse: str | None = None,
                         run_id: str | None = None) -> DataFrame:
-    """Process dates in order as a schedule that depends on the previous day does.
+    """Process dates one after the other, as a schedule that depends on the previous day does.
 
-    Dates before the first rejected date are loaded, the first rejected date is
-    quarantined, and every later date is blocked: neither loaded, quarantined nor
-    audited. Once the blocking date is cleared, a rerun continues from it: dates that an
+    A date's files are read only once the date before it is loaded. The first rejected date
+    is quarantined and ends the run; every later date is blocked, and none of its rows is
+    read. Once the blocking date is cleared, a rerun continues from it: dates that an
     earlier run has loaded are neither judged nor audited again. Rows come in date order.
     """
-    start = time.time()
     run_id = run_id or f"run-{uuid.uuid4().hex[:16]}"
     wh = _warehouse(spark, root, warehouse)
+    land = landing(spark, root)
     log = W.read_or_empty(spark, wh.audit, C.AUDIT_SCHEMA)
-    earlier = materialize(log.where(F.col("estado_final") == C.VALID).select("fecha_proceso").distinct())
-    todo = materialize(landing(spark, root).files.select("fecha_proceso").distinct().join(
-        earlier, "fecha_proceso", "left_anti"))
-    land = _persist(on_dates(landing(spark, root), todo))
-    try:
-        judged = judge(land)
-        outcomes = materialize(sequential_outcomes(judged.verdicts))
-        loaded = outcomes.where(F.col("resultado") == CARGADO).select("fecha_proceso")
-        held = outcomes.where(F.col("resultado") == CUARENTENA).select("fecha_proceso", "motivo")
-        load_accepted(spark, judged, wh, loaded)
-        quarantine(judged, wh, held)
-        done = outcomes.where(F.col("resultado") != BLOQUEADO).select("fecha_proceso")
-        rows = audit(judged, done, run_id, int(time.time() - start))
-        W.append_rows(rows, wh.audit, C.AUDIT_SCHEMA, C.AUDIT_PARTITION)
-    finally:
-        _release(land)
-    return (earlier.select("fecha_proceso", F.lit(CARGADO).alias("resultado"))
-            .unionByName(outcomes.select("fecha_proceso", "resultado")).orderBy("fecha_proceso"))
+    # Both lists hold batch dates only: bounded by the calendar.
+    loaded = {r[0] for r in log.where(F.col("estado_final") == C.VALID).select("fecha_proceso").distinct().collect()}
+    landed = {r[0] for r in land.files.where("fecha_proceso IS NOT NULL").select("fecha_proceso").distinct().collect()}
+    outcomes = dict.fromkeys(sorted(loaded | landed), BLOQUEADO) | dict.fromkeys(loaded, CARGADO)
+    for day in sorted(landed - loaded):
+        batch = on_dates(land, _one_date(spark, day.isoformat()))
+        judged = _process(batch, wh, run_id, C.CORRUPTION_THRESHOLD, keep_parsed=True)
+        if judged.verdicts.first()["estado_final"] == C.CORRUPT:
+            outcomes[day] = CUARENTENA
+            break
+        outcomes[day] = CARGADO
+    return spark.createDataFrame(list(outcomes.items()), "fecha_proceso date, resultado string").orderBy("fecha_proceso")
 
 
 def create_warehouse_tables(spark: SparkSession, root: str, warehouse: str | None = None,

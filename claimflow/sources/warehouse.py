@@ -125,14 +125,16 @@ def quarantine_rows(raw: DataFrame, reasons: DataFrame, path: str, judged: list
     # Partition values only: bounded by the calendar.
     days = T.StructType([T.StructField("fecha_proceso", T.DateType())])
     held = {r[0] for r in read_or_empty(spark, path, days).distinct().collect()} if judged else set()
-    released = held & set(judged or []) - {r[0] for r in reasons.select("fecha_proceso").collect()}
+    rejected = {r[0] for r in reasons.select("fecha_proceso").collect()}
+    released = held & set(judged or []) - rejected
     # One row per rejected batch date: bounded by the number of dates, never by rows.
     rows = raw.join(F.broadcast(reasons.select("fecha_proceso", "motivo")), "fecha_proceso")
     cols = [c for c in raw.columns if c != "fecha_proceso"]
     out = rows.select(*cols, "motivo", "fecha_proceso")
-    # No shuffle by date: a rejected day may be large, so every task writes its own file.
-    (out.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("fecha_proceso").parquet(path))
+    if rejected:
+        # No shuffle by date: a rejected day may be large, so every task writes its own file.
+        (out.write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("fecha_proceso").parquet(path))
     for day in released:
         empty = spark.createDataFrame([], out.drop("fecha_proceso").schema)
         empty.write.mode("overwrite").parquet(f"{path}/fecha_proceso={day.isoformat()}")

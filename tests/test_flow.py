@@ -1,5 +1,6 @@
 """The daily flow over a landing folder: routing, idempotent loads, audit and resume."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from claimflow import contracts as C
@@ -114,3 +115,15 @@ def test_create_tables_keeps_rows_unless_replaced(spark, data_dir, scratch):
     flow.create_warehouse_tables(spark, root, warehouse=scratch, replace=True, database="cf_keep")
     assert read_or_empty(spark, wh.summary, C.SUMMARY_SCHEMA).count() == 0
     assert read_or_empty(spark, wh.audit, C.AUDIT_SCHEMA).count() == 0
+
+
+def test_sequential_backfill_reads_no_blocked_date(spark, scratch):
+    _landed(spark, f"{scratch}/bad", "abc")
+    # The blocked date's row can't be read as a batch: any step that touched it would fail.
+    trap = F.when(F.col("archivo").contains("20240302"), F.raise_error(F.lit("blocked"))).otherwise(F.col("prima_mensual"))
+    real = flow.landing(spark, f"{scratch}/bad")
+    land = flow.Landing(real.policies.withColumn("prima_mensual", trap.cast("string")), real.claims, real.files)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(flow, "landing", lambda *_: land)
+        out = flow.sequential_backfill(spark, f"{scratch}/bad", f"{scratch}/wh").collect()
+    assert [r.resultado for r in out] == [flow.CUARENTENA, flow.BLOQUEADO]
