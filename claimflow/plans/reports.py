@@ -9,6 +9,7 @@ from claimflow import contracts as C
 from claimflow.operators import ingest as I
 from claimflow.operators import quality as Q
 from claimflow.operators import reports as R
+from claimflow.session import fresh_dir
 from claimflow.sources.tables import (
     audit_history,
     landing,
@@ -33,7 +34,12 @@ def ingest_claim_batches(spark: SparkSession, root: str) -> DataFrame:
 def orphan_resolution(spark: SparkSession, root: str) -> DataFrame:
     """Whether each orphan claim's policy was sent on an earlier or later date, or never."""
     land = landing(spark, root)
-    return R.orphan_resolution(Q.orphan_claims(land.policies, land.claims), land.policies)
+    # Stored, as they are read three times; their size also tells Spark whether to broadcast them.
+    path = fresh_dir(spark, "orphans")
+    Q.orphan_claims(land.policies, land.claims).write.parquet(path)
+    orphans = spark.read.parquet(path)
+    asked = orphans.select("poliza_id").distinct()
+    return R.orphan_resolution(orphans, land.policies.join(asked, "poliza_id", "left_semi"))
 
 
 def claims_before_policy_start(spark: SparkSession, root: str) -> DataFrame:
