@@ -42,10 +42,19 @@ def latest_per_key(rows: DataFrame, key: str, values: list[str]) -> DataFrame:
 
 
 def per_key_and_date(rows: DataFrame, key: str, values: list[str]) -> DataFrame:
-    """One row per key and batch date, chosen as in ``latest_per_key`` within the date."""
+    """One row per key and batch date, chosen as in ``latest_per_key`` within the date, and the row count."""
     agg = rows.where(F.col(key).isNotNull()).groupBy(key, "fecha_proceso").agg(
-        F.max(F.struct(*[F.col(c) for c in values])).alias("_w"))
-    return agg.select(key, "fecha_proceso", *[F.col(f"_w.{c}").alias(c) for c in values])
+        F.max(F.struct(*[F.col(c) for c in values])).alias("_w"), F.count(F.lit(1)).alias("envios"))
+    return agg.select(key, "fecha_proceso", *[F.col(f"_w.{c}").alias(c) for c in values], "envios")
+
+
+def combine(states: DataFrame, key: str, values: list[str]) -> DataFrame:
+    """One current-state row per key from several, which hold different batch dates."""
+    merged = states.groupBy(key).agg(
+        _winner(values), F.sum("envios").cast("long").alias("envios"),
+        F.min("primera").alias("primera"))
+    return merged.select(key, *[F.col(f"_w.{c}").alias(c) for c in values],
+                         F.col("_w.fecha_proceso").alias("fecha_proceso"), "envios", "primera")
 
 
 def merge_state(state: DataFrame, merged_dates: DataFrame, rows: DataFrame, key: str,
@@ -59,12 +68,7 @@ def merge_state(state: DataFrame, merged_dates: DataFrame, rows: DataFrame, key:
     # The ledger holds one row per batch date: bounded by the calendar.
     fresh = rows.join(F.broadcast(merged_dates.select("fecha_proceso")), "fecha_proceso", "left_anti")
     incoming = latest_per_key(fresh, key, values)
-    both = state.select(*incoming.columns).unionByName(incoming)
-    merged = both.groupBy(key).agg(
-        _winner(values), F.sum("envios").cast("long").alias("envios"),
-        F.min("primera").alias("primera"))
-    new_state = merged.select(key, *[F.col(f"_w.{c}").alias(c) for c in values],
-                              F.col("_w.fecha_proceso").alias("fecha_proceso"), "envios", "primera")
+    new_state = combine(state.select(*incoming.columns).unionByName(incoming), key, values)
     ledger = merged_dates.select("fecha_proceso").unionByName(
         fresh.select("fecha_proceso").distinct()).distinct()
     return new_state, ledger
@@ -77,18 +81,14 @@ def versions(daily: DataFrame, key: str, values: list[str]) -> DataFrame:
     consecutive dates form one version; a return to earlier values is a new version. The
     window runs per key over at most one row per batch date.
     """
+    # One order serves every step, so the rows are sorted once.
     w = Window.partitionBy(key).orderBy("fecha_proceso")
-    prev = F.struct(*[F.lag(c).over(w).alias(c) for c in values])
     cur = F.struct(*[F.col(c) for c in values])
-    first = F.lag("fecha_proceso").over(w).isNull()
-    marked = daily.withColumn("_nuevo", (first | ~prev.eqNullSafe(cur)).cast("int"))
-    numbered = marked.withColumn("version", F.sum("_nuevo").over(
-        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int"))
-    starts = numbered.where(F.col("_nuevo") == 1)
-    wv = Window.partitionBy(key).orderBy("version")
+    # Before the first date there is no struct, which differs from one that holds only nulls.
+    starts = daily.withColumn("_antes", F.lag(cur).over(w)).where(~F.col("_antes").eqNullSafe(cur))
     return starts.select(
-        key, "version", F.col("fecha_proceso").alias("valido_desde"),
-        F.lead("fecha_proceso").over(wv).alias("valido_hasta"), *values)
+        key, F.row_number().over(w).alias("version"), F.col("fecha_proceso").alias("valido_desde"),
+        F.lead("fecha_proceso").over(w).alias("valido_hasta"), *values)
 
 
 def transitions(daily: DataFrame, key: str, value: str) -> DataFrame:

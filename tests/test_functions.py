@@ -28,7 +28,8 @@ def test_numbers_and_unreadable_amounts(spark):
 
 def test_iso_dates_must_name_real_days(spark):
     cases = {"2024-02-29": dt.date(2024, 2, 29), "2023-02-29": None, "2024-02-30": None,
-             "11/07/2019": None, "sin fecha": None, "2024-3-1": None}
+             "11/07/2019": None, "sin fecha": None, "2024-3-1": None,
+             "2024-03-01\n": None}
     df = spark.createDataFrame([(k,) for k in cases], "t string").select("t", iso_date("t").alias("d"))
     for r in df.collect():
         assert r.d == cases[r.t], r.t

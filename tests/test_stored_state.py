@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from claimflow import contracts as C
 from claimflow.plans.merge import merge_batches, read_stored
 
@@ -51,3 +53,16 @@ def test_older_batch_merged_later(spark, scratch):
     _merge(spark, scratch, D1, D3)
     _merge(spark, scratch, D2)
     assert _tables(spark, scratch) == (STATE, HISTORY)
+
+
+def test_a_merge_reads_the_rows_once(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(key):
+        read.add(1)
+        return key
+    policies = spark.createDataFrame([_policy(D1, f"P{i}", "ACTIVA", 10.0) for i in range(5)], C.POLICY_TYPED_SCHEMA)
+    counted = policies.withColumn("poliza_id", F.udf(seen, "string").asNondeterministic()("poliza_id"))
+    dates = spark.createDataFrame([(D1,)], "fecha_proceso date")
+    merge_batches(counted, spark.createDataFrame([], C.CLAIM_TYPED_SCHEMA), dates, scratch)
+    assert read.value == 5
